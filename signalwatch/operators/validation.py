@@ -82,8 +82,8 @@ def fold_statistics(blocked: DataFrame, columns: list[str], k: int = N_SPLITS, b
             agg
             for c in columns
             for agg in (
-                F.sum(f"{c}__n").alias(f"{c}__N"),
-                F.try_divide(F.sum(F.col(f"{c}__n") * F.col(f"{c}__m")), F.sum(f"{c}__n")).alias(f"{c}__M"),
+                F.sum(f"{c}__n").alias(f"{c}__total_n"),
+                F.try_divide(F.sum(F.col(f"{c}__n") * F.col(f"{c}__m")), F.sum(f"{c}__n")).alias(f"{c}__total_mean"),
             )
         ]
     )
@@ -92,12 +92,12 @@ def fold_statistics(blocked: DataFrame, columns: list[str], k: int = N_SPLITS, b
             agg
             for c in columns
             for agg in (
-                F.first(f"{c}__M").alias(f"{c}__mean"),
+                F.first(f"{c}__total_mean").alias(f"{c}__mean"),
                 F.sum(
                     F.coalesce(F.col(f"{c}__q"), F.lit(0.0))
-                    + F.col(f"{c}__n") * F.pow(F.coalesce(F.col(f"{c}__m") - F.col(f"{c}__M"), F.lit(0.0)), 2)
+                    + F.col(f"{c}__n") * F.pow(F.coalesce(F.col(f"{c}__m") - F.col(f"{c}__total_mean"), F.lit(0.0)), 2)
                 ).alias(f"{c}__ss"),
-                F.first(f"{c}__N").alias(f"{c}__cnt"),
+                F.first(f"{c}__total_n").alias(f"{c}__cnt"),
             )
         ]
     )

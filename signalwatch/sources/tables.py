@@ -24,6 +24,13 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(base_dir, name))
 
 
+def active_session(df: DataFrame | None = None) -> SparkSession:
+    """The session of ``df``, else the current one (also from worker threads)."""
+    if df is not None:
+        return df.sparkSession
+    return SparkSession.getActiveSession() or SparkSession.builder.getOrCreate()
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
