@@ -173,8 +173,11 @@ def average_precision(df: DataFrame, by=(), label: str = "is_anomaly", score: st
         F.count_if(lab == F.lit(1)).alias("_tp"), F.count(F.lit(1)).alias("_n")
     )
     splits = _score_splits(usable, score, score_buckets)
-    bucketed = Bucketizer(splits=splits, inputCol=score, outputCol="_sb").transform(steps)
-    bucketed = bucketed.withColumn("_sb", F.col("_sb").cast("int"))
+    if len(splits) > 2:
+        bucketed = Bucketizer(splits=splits, inputCol=score, outputCol="_sb").transform(steps)
+        bucketed = bucketed.withColumn("_sb", F.col("_sb").cast("int"))
+    else:
+        bucketed = steps.withColumn("_sb", F.lit(0))
     cum = bucketed_running_sums(
         bucketed, by, "_sb", [F.col(score).desc()], {"_ctp": "_tp", "_cn": "_n"}, descending_buckets=True
     )
@@ -285,7 +288,7 @@ def alert_message(score: str = "probability", idx: str = "idx", vib: str = "sens
     """'Anomaly precursor detected. predicted probability: P%  (idx=I, vib=V, temp=T)'
     with P in percent to one decimal, V to two and T to one; a missing reading prints nan."""
     def fmt(c, spec):
-        return F.coalesce(F.format_string(spec, F.col(c)), F.lit("nan"))
+        return F.when(F.col(c).isNull(), F.lit("nan")).otherwise(F.format_string(spec, F.col(c)))
 
     return F.concat(
         F.lit("Anomaly precursor detected. predicted probability: "),

@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from signalwatch.operators.metrics import average_precision, weighted_rows
+from signalwatch.operators.metrics import average_precision, confusion, weighted_rows
 from signalwatch.sources.tables import active_session, checkpoint_root, work_path
 from signalwatch.spec import REAL_FEATURES
 
@@ -181,9 +181,10 @@ def tree_arrays(model: PipelineModel) -> dict:
     }
 
 
-def prefix_average_precision(model: PipelineModel, valid: DataFrame, label: str = LABEL) -> DataFrame:
-    """Validation average precision after each round: ``round`` (1-based),
-    ``average_precision``.  Trees are applied to the validation rows in Arrow
+def prefix_average_precision(model: PipelineModel, valid: DataFrame, label: str = LABEL,
+                             threshold: float = 0.5) -> DataFrame:
+    """Validation metrics after each round: ``round`` (1-based),
+    ``average_precision``, ``tp``, ``fp``, ``fn`` and ``f1`` at ``threshold``.  Trees are applied to the validation rows in Arrow
     batches on the executors; AP per round is a grouped aggregate.  The batch
     function is a closure, so executors need no copy of this package."""
     spark = active_session()
@@ -235,46 +236,66 @@ def prefix_average_precision(model: PipelineModel, valid: DataFrame, label: str
         ]
     )
     long = rows.mapInPandas(rounds, schema)
-    return average_precision(long, ["round"], "_y", "probability").select("round", "average_precision")
+    ap = average_precision(long, ["round"], "_y", "probability").select("round", "average_precision")
+    f1 = confusion(long, ["round"], "_y", "probability", threshold).select("round", "tp", "fp", "fn", "f1")
+    return ap.join(f1, ["round"])
 
 
 @dataclass
 class EarlyStopped:
-    model: PipelineModel
+    """The best round, its validation metrics, and its model when refitted."""
+
+    model: PipelineModel | None
     trees: int
     validation_average_precision: float | None
+    validation_f1: float
+    tp: int
+    fp: int
+    fn: int
 
 
 def fit_early_stopping(train: DataFrame, valid: DataFrame, features: list[str], params: TreeParams,
                        max_trees: int = 1000, patience: int = 50, first_fit: int | None = None,
-                       label: str = LABEL) -> EarlyStopped:
+                       label: str = LABEL, refit: bool = True) -> EarlyStopped:
     """Add rounds until ``patience`` rounds pass without a new best validation
-    average precision (at most ``max_trees``); return the best round's model.
+    average precision (at most ``max_trees``); report the best round.
 
     ``train`` holds weighted training rows (:func:`training_rows`).  Fits
-    grow geometrically from ``first_fit`` rounds until the stopping point is
-    seen; ties keep the earliest round.
+    grow geometrically from ``first_fit`` rounds (``patience + 20`` by
+    default) until the stopping point is seen; ties keep the earliest round.
+    With ``refit``, the best round's model is fitted and returned; without,
+    only its metrics are (enough for cross-validation).
     """
     # Fits save their trees under the checkpoint folder; set it before the first fit.
     checkpoint_root(active_session())
-    m = min(max_trees, first_fit or 2 * patience)
+    m = min(max_trees, first_fit or patience + 20)
     while True:
         model = fit_trees(train, features, params, m)
         fitted = tree_count(model)
-        curve = prefix_average_precision(model, valid, label).collect()
-        best_round, best_ap = 1, None
-        for row in sorted(curve, key=lambda r: r["round"]):
+        curve = sorted(prefix_average_precision(model, valid, label).collect(), key=lambda r: r["round"])
+        best = None
+        for row in curve:
             ap = row["average_precision"]
-            if ap is not None and (best_ap is None or ap > best_ap):
-                best_round, best_ap = row["round"], ap
-        if best_ap is None:
-            best_round = fitted
-        if fitted < m or m >= max_trees or best_ap is None or best_round + patience <= m:
+            if ap is not None and (best is None or ap > best["average_precision"]):
+                best = row
+        if best is None:
+            best = curve[-1] if curve else None
+        best_round = int(best["round"]) if best is not None else fitted
+        if fitted < m or m >= max_trees or best is None or best["average_precision"] is None \
+                or best_round + patience <= m:
             break
         m = min(max_trees, max(2 * m, best_round + patience + 1))
-    if best_round != fitted:
+    if refit and best_round != fitted:
         model = fit_trees(train, features, params, best_round)
-    return EarlyStopped(model, tree_count(model), best_ap)
+    return EarlyStopped(
+        model if refit else None,
+        best_round,
+        best["average_precision"] if best is not None else None,
+        float(best["f1"]) if best is not None else 0.0,
+        int(best["tp"]) if best is not None else 0,
+        int(best["fp"]) if best is not None else 0,
+        int(best["fn"]) if best is not None else 0,
+    )
 
 
 def select_features(importances: DataFrame, min_importance: float = 1.0, fallback: int = 6) -> DataFrame:

@@ -73,9 +73,10 @@ def fold_statistics(blocked: DataFrame, columns: list[str], k: int = N_SPLITS, b
             )
         ]
     )
-    # Each block feeds every later fold's training part.
-    spread = per_block.withColumn("fold", F.explode(F.sequence(F.col(block) + F.lit(1), F.lit(k)))).where(
-        F.col("fold") >= F.lit(1)
+    # Each block feeds every later fold's training part (the last block feeds
+    # none; it is dropped first, as ``sequence`` would count down).
+    spread = per_block.where(F.col(block) < F.lit(k)).withColumn(
+        "fold", F.explode(F.sequence(F.col(block) + F.lit(1), F.lit(k)))
     )
     firsts = spread.groupBy("fold").agg(
         *[

@@ -153,7 +153,7 @@ class TrainingResult:
 
 
 def fit_and_evaluate(train: DataFrame, test: DataFrame, output_dir: str, spec: SeriesSpec = SPEC,
-                     parallelism: int = 4, min_trees: int = 100) -> TrainingResult:
+                     parallelism: int = 8, min_trees: int = 100) -> TrainingResult:
     """Run the training workflow on two readings tables and write its outputs.
 
     Writes ``output_dir``: ``model`` (model and manifest), ``folds`` (the
