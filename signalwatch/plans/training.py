@@ -91,14 +91,26 @@ def feature_importance(feats: DataFrame, candidates: list[str] = CANDIDATE_FEATU
     return model.feature_importance(fitted.model, candidates)
 
 
+_PROBED: dict[str, list] = {}
+
+
+def probe_importances(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Importances of the probe model on ``base_dir``'s training table
+    (fourteen small rows), computed once per process."""
+    key = os.path.abspath(base_dir)
+    if key not in _PROBED:
+        _PROBED[key] = feature_importance(training_features(spark, base_dir)).collect()
+    return spark.createDataFrame(_PROBED[key], "feature string, ordinal int, importance double")
+
+
 def feature_importance_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """The fourteen candidates ranked by a probe model's percent importance."""
-    return round_doubles(feature_importance(training_features(spark, base_dir)))
+    return round_doubles(probe_importances(spark, base_dir))
 
 
 def select_features_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Candidates kept at 1% importance or more (or the top six)."""
-    return round_doubles(model.select_features(feature_importance(training_features(spark, base_dir))))
+    return round_doubles(model.select_features(probe_importances(spark, base_dir)))
 
 
 # --- folds and tuning ------------------------------------------------------------
@@ -121,22 +133,35 @@ def cross_validate_fixed_trees_job(spark: SparkSession, base_dir: str, trees: in
     return round_doubles(out.select("fold", "n_train", "n_validate", "average_precision", "f1"))
 
 
+# Tuning results are small (one row per candidate and fold) and deterministic
+# for a folder of tables, so a process computes them once per folder.
+_TUNED: dict[tuple, list] = {}
+
+
+def tuned_folds(spark: SparkSession, base_dir: str, features: list[str] = REAL_FEATURES) -> DataFrame:
+    """``tune`` over the training table of ``base_dir``, computed once per process."""
+    key = (os.path.abspath(base_dir), tuple(features))
+    if key not in _TUNED:
+        _TUNED[key] = tuning.tune(blocked_training(spark, base_dir), list(features)).collect()
+    schema = "candidate int, depth int, l2_leaf_reg double, min_leaf int, " + tuning.FOLD_SCHEMA
+    return spark.createDataFrame(_TUNED[key], schema)
+
+
 def tune_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Four tree-shape candidates on five expanding folds."""
-    out = tuning.tune(blocked_training(spark, base_dir), REAL_FEATURES)
+    out = tuned_folds(spark, base_dir)
     return round_doubles(out.select("candidate", "depth", "l2_leaf_reg", "min_leaf", "fold", "n_validate",
                                     "average_precision", "f1", "trees"))
 
 
 def best_config_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """The tuned candidate with the best mean fold average precision."""
-    tuned = tuning.tune(blocked_training(spark, base_dir), REAL_FEATURES)
-    return round_doubles(tuning.best_config(tuned))
+    return round_doubles(tuning.best_config(tuned_folds(spark, base_dir)))
 
 
 def cv_report_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Fold statistics of the chosen settings (the tuned folds of the winner)."""
-    tuned = tuning.tune(blocked_training(spark, base_dir), REAL_FEATURES).persist()
+    tuned = tuned_folds(spark, base_dir)
     best = tuning.best_config(tuned).first()
     folds = tuned.where(F.col("candidate") == F.lit(best["candidate"]))
     return round_doubles(tuning.cv_report(folds))
@@ -153,17 +178,21 @@ class TrainingResult:
 
 
 def fit_and_evaluate(train: DataFrame, test: DataFrame, output_dir: str, spec: SeriesSpec = SPEC,
-                     parallelism: int = 8, min_trees: int = 100) -> TrainingResult:
+                     parallelism: int = 8, min_trees: int = 100, importances: DataFrame | None = None,
+                     tuned_for=None) -> TrainingResult:
     """Run the training workflow on two readings tables and write its outputs.
 
     Writes ``output_dir``: ``model`` (model and manifest), ``folds`` (the
     chosen candidate's fold metrics), ``fixed_tree_folds``, ``test_scores``
     and ``report`` (per-class report).  Returns a one-row summary.
+    ``importances`` (of the probe model) and ``tuned_for`` (feature list to
+    tuning rows) may supply results already computed for the same table.
     """
     spark = active_session()
     feats = feat.add_noise_features(feat.rolling_features(train, spec), 1).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        importances = feature_importance(feats)
+        if importances is None:
+            importances = feature_importance(feats)
         selection = model.select_features(importances)
         chosen = model.real_only(model.selected_names(selection))
         if not chosen:
@@ -171,7 +200,10 @@ def fit_and_evaluate(train: DataFrame, test: DataFrame, output_dir: str, spec: S
                 [r["feature"] for r in selection.orderBy("rank").collect()]
             )[:6]
         blocked = validation.time_series_folds(feats, spec).persist(StorageLevel.MEMORY_AND_DISK)
-        tuned = tuning.tune(blocked, chosen, parallelism=parallelism).persist()
+        if tuned_for is not None:
+            tuned = tuned_for(chosen)
+        else:
+            tuned = tuning.tune(blocked, chosen, parallelism=parallelism).persist()
         best = tuning.best_config(tuned, min_trees).first()
         tuned.where(F.col("candidate") == F.lit(best["candidate"])).write.parquet(f"{output_dir}/folds")
         params = tuning.params_of(best)
@@ -220,19 +252,32 @@ def evaluation_row(scored: DataFrame, threshold: float = 0.5) -> dict:
     return out
 
 
+_TRAINED: dict[str, TrainingResult] = {}
+
+
+def trained(spark: SparkSession, base_dir: str) -> TrainingResult:
+    """The training workflow over ``base_dir``, run once per process; its
+    outputs stay in their work folder."""
+    key = os.path.abspath(base_dir)
+    if key not in _TRAINED:
+        out = work_path(spark, "training")
+        result = fit_and_evaluate(read_table(spark, base_dir, "readings"),
+                                  read_table(spark, base_dir, "holdout_readings"), out,
+                                  importances=probe_importances(spark, base_dir),
+                                  tuned_for=lambda chosen: tuned_folds(spark, base_dir, chosen))
+        summary = spark.createDataFrame(result.summary.collect(), result.summary.schema)
+        _TRAINED[key] = TrainingResult(summary, result.model_dir, result.output_dir)
+    return _TRAINED[key]
+
+
 def fit_and_evaluate_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """The whole training job on ``readings``, evaluated on ``holdout_readings``."""
-    out = work_path(spark, "training")
-    result = fit_and_evaluate(read_table(spark, base_dir, "readings"),
-                              read_table(spark, base_dir, "holdout_readings"), out)
-    return round_doubles(result.summary)
+    return round_doubles(trained(spark, base_dir).summary)
 
 
 def save_model_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Train the workflow's model, store it, and read its manifest back."""
-    out = work_path(spark, "training")
-    result = fit_and_evaluate(read_table(spark, base_dir, "readings"),
-                              read_table(spark, base_dir, "holdout_readings"), out)
+    """The training workflow's stored model: its manifest read back."""
+    result = trained(spark, base_dir)
     return spark.read.schema(store.MANIFEST_SCHEMA).json(f"{result.model_dir}/manifest")
 
 

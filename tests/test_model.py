@@ -83,7 +83,7 @@ def _tuned(spark, trees_by_candidate, ap_by_candidate):
     rows = []
     for c, (trees, aps) in enumerate(zip(trees_by_candidate, ap_by_candidate), start=1):
         for f, (t, ap) in enumerate(zip(trees, aps), start=1):
-            rows.append((c, 4, 3.0, 1, f, 100, 5, ap, 0.5, t))
+            rows.append((c, 4, 3.0, 1, f, 400, 100, 5, ap, 0.5, t))
     return spark.createDataFrame(rows, "candidate int, depth int, l2_leaf_reg double, min_leaf int, " + tuning.FOLD_SCHEMA)
 
 

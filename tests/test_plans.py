@@ -13,11 +13,16 @@ def plan_text(df):
 def test_rolling_features_plan(spark, small_dir):
     r = read_table(spark, small_dir, "readings")
     df = feat.feature_table(r, SeriesSpec(bucket_rows=100))
-    text = plan_text(df)
+    df.collect()
+    text = plan_text(df).split("Initial Plan")[0]
+    assert "isFinalPlan=true" in text
     assert "SinglePartition" not in text
-    # One hash exchange of the readings on (device, bucket), reused by the
-    # boundary pass, and a second one on the device for the boundary rows only.
-    assert text.count("hashpartitioning(device_id") <= 3
+    # The readings are shuffled once on (device, bucket); the boundary pass
+    # reuses that exchange and shuffles only its small boundary set by device.
+    full = [line for line in text.split("\n")
+            if "Exchange hashpartitioning(device_id" in line and "_bucket" in line and "ReusedExchange" not in line]
+    assert len(full) == 1
+    assert "ReusedExchange" in text
     assert "BroadcastExchange" in text
 
 
