@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from signalwatch.operators.metrics import average_precision, confusion, weighted_rows
+from signalwatch.operators.metrics import average_precision, confusion
 from signalwatch.sources.tables import active_session, checkpoint_root, work_path
 from signalwatch.spec import REAL_FEATURES
 
@@ -65,10 +65,31 @@ def usable_rows(df: DataFrame, features: list[str], label: str = LABEL) -> DataF
     return df.where(cond)
 
 
-def training_rows(df: DataFrame, features: list[str], label: str = LABEL) -> DataFrame:
-    """Usable rows with ``label`` as a double and the class weight."""
-    rows = weighted_rows(usable_rows(df, features, label), label, WEIGHT)
-    return rows.withColumn("_label", F.col(label).cast("double"))
+# Rows per training partition: small tables are spread over at least one
+# partition per core, large ones get a partition per this many rows.
+ROWS_PER_PARTITION = 1_000_000
+
+
+def training_rows(df: DataFrame, features: list[str], label: str = LABEL, cores: int | None = None) -> DataFrame:
+    """Usable rows with ``label`` as a double and the class weight.
+
+    Adaptive execution packs small shuffled tables into very few partitions,
+    which would leave tree fitting on one core, so the rows are spread over
+    ``max(cores, rows / ROWS_PER_PARTITION)`` partitions, using the row count
+    that the class weight needs anyway.  ``cores`` defaults to the session's
+    parallelism; fits that run side by side pass their share of it.
+    """
+    usable = usable_rows(df, features, label)
+    lab = F.col(label)
+    counts = usable.agg(F.count(F.lit(1)).alias("n"), F.count_if(lab == F.lit(1)).alias("p")).first()
+    n, p = int(counts["n"] or 0), int(counts["p"] or 0)
+    spw = (n - p) / max(p, 1)
+    cores = cores or df.sparkSession.sparkContext.defaultParallelism
+    parts = max(cores, -(-n // ROWS_PER_PARTITION))
+    rows = usable.withColumns(
+        {WEIGHT: F.when(lab == F.lit(1), F.lit(spw)).otherwise(F.lit(1.0)), "_label": lab.cast("double")}
+    )
+    return rows.repartition(parts)
 
 
 def _classifier(params: TreeParams, trees: int) -> GBTClassifier:

@@ -34,8 +34,13 @@ def readings_quality_report(df: DataFrame, spec: SeriesSpec | None = None,
 
     ranked = ranked_readings(df, spec)
     arr = F.struct(F.col(arrival), F.col(rid))
+    # Readings later in the series, as a running frame over the reversed
+    # order (Spark updates a growing frame incrementally; a shrinking
+    # "to unbounded following" frame would be recomputed for every row).
     later_in_bucket = (
-        Window.partitionBy(*keys, BUCKET).orderBy(*spec.order).rowsBetween(1, Window.unboundedFollowing)
+        Window.partitionBy(*keys, BUCKET)
+        .orderBy(*[F.col(c).desc() for c in spec.order])
+        .rowsBetween(Window.unboundedPreceding, -1)
     )
     ranked = ranked.withColumn("_arr", arr).withColumn("_later_min", F.min("_arr").over(later_in_bucket))
     bucket_min = ranked.groupBy(*keys, BUCKET).agg(F.min("_arr").alias("_bmin"))

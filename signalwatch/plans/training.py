@@ -52,8 +52,9 @@ def train_classifier(train_feats: DataFrame, features: list[str] = REAL_FEATURES
 
 
 def train_classifier_job(spark: SparkSession, base_dir: str, trees: int = 100) -> DataFrame:
-    """Fit on ``readings`` and give every distinct held-out reading a probability."""
-    fitted = train_classifier(training_features(spark, base_dir), REAL_FEATURES, model.TreeParams(depth=4), trees)
+    """Fit on ``readings`` (stored with its manifest) and give every distinct
+    held-out reading a probability."""
+    fitted, _ = store.load_model(spark, stored_model(spark, base_dir, trees))
     scored = model.score(fitted, test_features(spark, base_dir))
     return round_doubles(scored.select("reading_id", "device_id", "probability"))
 
