@@ -24,12 +24,8 @@ def is_true(label: str = "is_anomaly"):
     return F.coalesce(F.col(label) == F.lit(1), F.lit(False))
 
 
-def predict(score: str = "probability", threshold: float = DEFAULT_THRESHOLD, name: str = "prediction"):
-    """0/1 prediction, inclusive threshold; NULL for a NULL score."""
-    return (F.col(score) >= F.lit(float(threshold))).cast("int").alias(name)
-
-
 def apply_threshold(df: DataFrame, score: str = "probability", threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
+    """0/1 ``prediction``, 1 at or above the threshold; NULL for a NULL score."""
     return df.withColumn("prediction", (F.col(score) >= F.lit(float(threshold))).cast("int"))
 
 
@@ -310,14 +306,6 @@ def alerts(scored: DataFrame, score: str = "probability", threshold: float = DEF
     return hit.withColumn("message", alert_message(score, idx))
 
 
-def first_best(df: DataFrame, by, order) -> DataFrame:
-    """The first row per group by ``order`` (an aggregate, not a window)."""
-    cols = [c for c in df.columns if c not in by]
-    return df.groupBy(*by).agg(F.min_by(F.struct(*cols), F.struct(*order)).alias("_b")).select(
-        *by, *[F.col(f"_b.{c}").alias(c) for c in cols]
-    )
-
-
 __all__ = [
     "alert_message",
     "alert_summary",

@@ -151,8 +151,3 @@ def global_positions(
     if total:
         out = out.withColumnRenamed("_gtotal", total)
     return out.drop("_gb", "_gr", "_goff", "_gtotal")
-
-
-def distinct_readings(df: DataFrame, spec: SeriesSpec) -> DataFrame:
-    """One row per reading id (repeated deliveries are exact copies)."""
-    return df.dropDuplicates([spec.reading_id])

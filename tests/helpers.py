@@ -22,6 +22,10 @@ def readings(spark, rows):
 def norm(v, digits=6):
     if v is None:
         return None
+    if hasattr(v, "tolist") and not isinstance(v, (float, int)):
+        v = v.tolist()
+    if isinstance(v, (list, tuple)):
+        return tuple(norm(x, digits) for x in v)
     if isinstance(v, float):
         if math.isnan(v):
             return None
