@@ -115,6 +115,47 @@ def test_latest_features_are_the_last_rows(spark, odd_dir):
     assert as_rows(latest) == as_rows(round_doubles(last.select("device_id", "reading_id", *REAL_FEATURES)))
 
 
+def _last_of_whole_table(df):
+    from pyspark.sql import Window
+
+    full = feat.rolling_features(df)
+    w = Window.partitionBy("device_id").orderBy(F.col("ts").desc(), F.col("seq").desc(), F.col("reading_id").desc())
+    last = full.withColumn("_n", F.row_number().over(w)).where(F.col("_n") == 1)
+    return as_rows(round_doubles(last.select("device_id", "reading_id", *REAL_FEATURES)))
+
+
+def test_latest_features_tail_read_widens_and_keeps_odd_series(spark):
+    rows = []
+    # Device 1: 200 readings one minute apart, then 12 readings a day apart, so
+    # the first look-back (sized from the average rate) holds too few readings.
+    for i in range(200):
+        rows.append((10_000 + i, 1, i, i, float(i % 7), 40.0 + i % 3, 0))
+    for j in range(12):
+        rows.append((20_000 + j, 1, 200 + j, 200 + 1440 * (j + 1), float(j), 41.0, 0))
+    # Device 2: fewer readings than the window, one delivered twice.
+    for i in range(4):
+        rows.append((30_000 + i, 2, i, 5 * i, float(i), None, 0))
+    rows.append((30_003, 2, 3, 15, 3.0, None, 0))
+    # Device 3: one reading only.
+    rows.append((40_000, 3, 0, 7, 2.5, 33.0, 0))
+    df = readings(spark, rows)
+    # Device 4: a reading with no time among timed ones.
+    extra = readings(spark, [(50_000 + i, 4, i, 3 * i, float(i), 30.0, 0) for i in range(15)])
+    extra = extra.withColumn("ts", F.when(F.col("seq") == 0, F.lit(None)).otherwise(F.col("ts")))
+    df = df.unionByName(extra)
+    expected = _last_of_whole_table(df)
+    got = round_doubles(feat.latest_features(df, max_rounds=6).select("device_id", "reading_id", *REAL_FEATURES))
+    assert as_rows(got) == expected
+    # No widening allowed: the look-back falls back to the whole series.
+    once = round_doubles(feat.latest_features(df, max_rounds=0).select("device_id", "reading_id", *REAL_FEATURES))
+    assert as_rows(once) == expected
+    # Above the broadcast bound the whole table is windowed.
+    whole = round_doubles(
+        feat.latest_features(df, broadcast_series=0).select("device_id", "reading_id", *REAL_FEATURES)
+    )
+    assert as_rows(whole) == expected
+
+
 def test_noise_columns_are_seeded_and_well_spread(spark):
     ids = spark.range(20000).withColumnRenamed("id", "reading_id")
     a = feat.add_noise_features(ids, 2)
