@@ -111,20 +111,21 @@ def latest_features(df: DataFrame, spec: SeriesSpec | None = None, max_rounds: i
     stats = df.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("_n"), F.min(us).alias("_t0"), F.max(us).alias("_t1")
     )
-    n_series = stats.count()
-    if n_series == 0 or n_series > broadcast_series:
-        return _pick_last(rolling_features(df, spec), spec)
     w = spec.window
     span = F.col("_t1") - F.col("_t0") + F.lit(1)
-    # A row is in the tail when its time is within the look-back; rows with
-    # no time sort first, so they join once the look-back spans the series.
-    in_tail = F.coalesce(us >= F.col("_t1") - F.col("_look"), F.col("_look") >= F.col("_span"), F.lit(True))
     looks = stats.select(
         *keys,
         "_t1",
         span.alias("_span"),
         F.greatest(F.lit(1).cast("long"), F.ceil(span * F.lit(2 * w) / F.col("_n")).cast("long")).alias("_look"),
     ).persist()
+    n_series = looks.count()
+    if n_series == 0 or n_series > broadcast_series:
+        looks.unpersist()
+        return _pick_last(rolling_features(df, spec), spec)
+    # A row is in the tail when its time is within the look-back; rows with
+    # no time sort first, so they join once the look-back spans the series.
+    in_tail = F.coalesce(us >= F.col("_t1") - F.col("_look"), F.col("_look") >= F.col("_span"), F.lit(True))
     try:
         for _ in range(max_rounds):
             tail = df.join(F.broadcast(looks), keys).where(in_tail)
@@ -135,6 +136,7 @@ def latest_features(df: DataFrame, spec: SeriesSpec | None = None, max_rounds: i
                 .select(*keys, F.lit(True).alias("_short"))
             )
             if short.isEmpty():
+                final = looks
                 break
             grown = looks.join(F.broadcast(short), keys, "left").select(
                 *keys, "_t1", "_span",
@@ -145,10 +147,10 @@ def latest_features(df: DataFrame, spec: SeriesSpec | None = None, max_rounds: i
             looks.unpersist()
             looks = grown
         else:
-            looks = looks.select(*keys, "_t1", "_span", F.greatest(F.col("_look"), F.col("_span")).alias("_look"))
+            final = looks.select(*keys, "_t1", "_span", F.greatest(F.col("_look"), F.col("_span")).alias("_look"))
         # Written to the checkpoint folder so the final plan does not redo the rounds.
         checkpoint_root(df.sparkSession)
-        bounds = looks.checkpoint()
+        bounds = final.checkpoint()
     finally:
         looks.unpersist()
     tail = df.join(F.broadcast(bounds), keys).where(in_tail).select(*df.columns)
