@@ -68,10 +68,20 @@ def normalize_label(c) -> Column:
 
 def round_to(c, digits: int = 6) -> Column:
     """``c`` rounded to ``digits`` decimals by scaling: round half away from
-    zero on the binary product ``c * 10^digits``, then scale back.  Adding
-    0.0 turns a rounded -0.0 into 0.0."""
+    zero on the binary product ``y = c * 10^digits``, then scale back.  Adding
+    0.0 turns a rounded -0.0 into 0.0.
+
+    The same result as ``round(y)``, from primitive operations: below 2^52
+    the fraction ``|y| - floor(|y|)`` is exact, so comparing it with 0.5
+    decides the tie rule; from 2^52 on ``y`` is already whole.  Spark's
+    ``round`` goes through ``BigDecimal``, several times slower."""
     scale = float(10**digits)
-    return F.round(col_of(c) * F.lit(scale)) / F.lit(scale) + F.lit(0.0)
+    y = col_of(c) * F.lit(scale)
+    a = F.abs(y)
+    whole = F.floor(a).cast("double")
+    up = F.when(a - whole >= F.lit(0.5), whole + F.lit(1.0)).otherwise(whole)
+    rounded = F.when(a < F.lit(2.0**52), F.signum(y) * up).otherwise(y)
+    return rounded / F.lit(scale) + F.lit(0.0)
 
 
 def round_doubles(df, digits: int = 6):
