@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from signalwatch.operators.positions import global_positions
+from signalwatch.sources.tables import checkpoint_root
 from signalwatch.spec import SeriesSpec
 
 N_SPLITS = 5
@@ -116,8 +117,12 @@ def standardize(blocked: DataFrame, columns: list[str], k: int = N_SPLITS, block
     Output: one row per fold and reading of blocks ``0..fold`` with ``fold``,
     ``role`` ('train' or 'validate') and the scaled columns.  Population std;
     a constant (or empty) column is divided by 1.  The per-fold statistics
-    table has ``k`` rows, so it is broadcast.
+    table has ``k`` rows, so it is broadcast.  Both the statistics and the
+    scaled rows read the input, so it is first written once to the
+    checkpoint folder rather than computed twice.
     """
+    checkpoint_root(blocked.sparkSession)
+    blocked = blocked.checkpoint()
     stats = fold_statistics(blocked, columns, k, block)
     rows = fold_rows(blocked, k, block).join(F.broadcast(stats), ["fold"])
     scaled = {c: (F.col(c) - F.col(f"{c}__mean")) / F.col(f"{c}__scale") for c in columns}
