@@ -142,8 +142,12 @@ def test_latest_features_tail_read_widens_and_keeps_odd_series(spark):
     # Device 4: a reading with no time among timed ones.
     extra = readings(spark, [(50_000 + i, 4, i, 3 * i, float(i), 30.0, 0) for i in range(15)])
     extra = extra.withColumn("ts", F.when(F.col("seq") == 0, F.lit(None)).otherwise(F.col("ts")))
-    df = df.unionByName(extra)
+    # Device 5: no reading has a time.
+    untimed = readings(spark, [(60_000 + i, 5, i, i, float(i), 31.0, 0) for i in range(3)])
+    untimed = untimed.withColumn("ts", F.lit(None).cast(untimed.schema["ts"].dataType))
+    df = df.unionByName(extra).unionByName(untimed)
     expected = _last_of_whole_table(df)
+    assert len(expected) == 5
     got = round_doubles(feat.latest_features(df, max_rounds=6).select("device_id", "reading_id", *REAL_FEATURES))
     assert as_rows(got) == expected
     # No widening allowed: the look-back falls back to the whole series.
