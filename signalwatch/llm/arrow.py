@@ -19,7 +19,7 @@ def text_function(column: Column | str, make: Callable[[], Callable[[bytes], tup
     schema = ", ".join(f"{name} {kind}" for name, kind in kinds.items())
     types = {"string": pa.string(), "binary": pa.binary(), "double": pa.float64(), "int": pa.int32(), "bigint": pa.int64(),
              "boolean": pa.bool_(), "array<int>": pa.list_(pa.int32()), "array<bigint>": pa.list_(pa.int64()),
-             "array<string>": pa.list_(pa.string()), "array<float>": pa.list_(pa.float32())}
+             "array<string>": pa.list_(pa.string()), "array<binary>": pa.list_(pa.binary())}
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         function = make()

@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from signalwatch.llm import bpe, html_text, language_id, quality, simhash, toxicity, warc
+from signalwatch.llm import ann, bpe, decontamination, html_text, language_id, quality, simhash, suffix_dedup, toxicity, warc
 from signalwatch.llm.sampling import in_fold
 from signalwatch.sources.tables import read_table, work_path
 
@@ -67,3 +67,23 @@ def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
     """Which documents are near copies of each other, by fingerprints at most 4 bits apart?"""
     found = simhash.near_duplicates(read_table(spark, folder, "documents"), shingle_words=4, max_bits=4)
     return found.select("doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The five most similar embeddings of every fiftieth one, searched among all."""
+    return ann.nearest(read_table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0, k=5)
+
+
+def repeated_text_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """What remains of each document without strings of 400 bytes that also start elsewhere?"""
+    documents = read_table(spark, folder, "documents")
+    spans = suffix_dedup.repeated_spans(documents, 400).withColumnRenamed("doc_id", "_of")
+    rows = documents.select("doc_id", "text").join(spans, F.col("doc_id") == F.col("_of"), "left")
+    return rows.select("doc_id", suffix_dedup.cut("text", "spans").alias("c")).select(
+        "doc_id", "c.n_bytes", "c.n_removed", "c.n_spans", F.sha2("c.kept", 256).alias("kept_sha256")
+    )
+
+
+def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents hold at least 80% of a benchmark item's five-word shingles?"""
+    return decontamination.contained_items(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
