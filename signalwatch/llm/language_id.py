@@ -46,11 +46,10 @@ def subwords(text: bytes) -> np.ndarray:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Languages, each bucket's share in every language's logit, and what was calibrated."""
+    """Languages, what each bucket adds to every language's logit, and what was calibrated."""
 
     languages: tuple[str, ...]
     table: np.ndarray
-    bias: np.ndarray
     temperature: float
     least_score: float
 
@@ -59,7 +58,7 @@ class LanguageModel:
         buckets = subwords(text)
         if not self.languages or not len(buckets) or not any(map(str.isalpha, decode(text))):
             return UNDETERMINED, 0.0, False
-        shares = probabilities((self.table[buckets].mean(axis=0) + self.bias) / self.temperature)
+        shares = probabilities(self.table[buckets].mean(axis=0) / self.temperature)
         best = int(shares.argmax())
         return self.languages[best], float(shares[best]), bool(shares[best] >= self.least_score)
 
@@ -70,15 +69,16 @@ def probabilities(logits: np.ndarray) -> np.ndarray:
 
 
 def train(label: np.ndarray, n_classes: int, ids: np.ndarray, offsets: np.ndarray,
-          size: int = 16, epochs: int = 6, rate: float = 0.5, seed: int = 7) -> tuple[np.ndarray, np.ndarray]:
+          size: int = 16, epochs: int = 4, rate: float = 0.5, seed: int = 7) -> np.ndarray:
     """Embeddings and softmax by gradient steps of one document each.
 
     ``ids`` packs bucket and count as ``bucket * 2**32 + count``. Returns the
-    product of embeddings and softmax weights, which is all that scoring needs, and the bias.
+    product of embeddings and softmax weights, which is all that scoring needs. It is
+    zero for subwords that no document has, so that foreign text looks like no language.
     """
     random = np.random.default_rng(seed)
     embeddings = random.normal(0, 1 / size, (BUCKETS, size))
-    weights, bias = np.zeros((size, n_classes)), np.zeros(n_classes)
+    weights = np.zeros((size, n_classes))
     buckets, counts = ids >> 32, (ids & 0xFFFFFFFF).astype(float)
     steps, step = epochs * len(label), 0
     for _ in range(epochs):
@@ -89,16 +89,16 @@ def train(label: np.ndarray, n_classes: int, ids: np.ndarray, offsets: np.ndarra
                 continue
             share = counts[at] / counts[at].sum()
             mean = share @ embeddings[buckets[at]]
-            slope = probabilities(mean @ weights + bias)
+            slope = probabilities(mean @ weights)
             slope[label[row]] -= 1
             slope *= rate * (1 - step / (steps + 1))
             embeddings[buckets[at]] -= np.outer(share * len(share) ** 0.5, weights @ slope)
             weights -= np.outer(mean, slope) * size
-            bias -= 0.1 * slope
-    return embeddings @ weights, bias
+    embeddings[np.setdiff1d(np.arange(BUCKETS), buckets)] = 0
+    return embeddings @ weights
 
 
-def fit_language_model(documents: DataFrame, per_language: int = 1500, rejected: float = 0.001) -> LanguageModel:
+def fit_language_model(documents: DataFrame, per_language: int = 1000, rejected: float = 0.001) -> LanguageModel:
     """Fit on the rows of ``documents (doc_id, text, lang)`` whose language is known.
 
     At most ``per_language`` documents of each language are used, chosen by
@@ -117,24 +117,24 @@ def fit_language_model(documents: DataFrame, per_language: int = 1500, rejected:
     lang, ids, offsets = sampled_features(documents, sample, packed)
     languages, label = np.unique(lang.astype(str), return_inverse=True)
     if not len(languages):
-        return LanguageModel((), np.zeros((BUCKETS, 0)), np.zeros(0), 1.0, 0.5)
+        return LanguageModel((), np.zeros((BUCKETS, 0)), 1.0, 0.5)
     held = np.arange(len(label)) % 5 == 0
     lengths = np.diff(offsets)
     fit_ids = ids[np.repeat(~held, lengths)]
-    table, bias = train(label[~held], len(languages), fit_ids, np.append(0, np.cumsum(lengths[~held])))
+    table = train(label[~held], len(languages), fit_ids, np.append(0, np.cumsum(lengths[~held])))
     logits, truth = [], []
     for row in np.flatnonzero(held & (lengths > 0)):
         own = ids[offsets[row]:offsets[row + 1]]
         count = (own & 0xFFFFFFFF).astype(float)
-        logits.append((count / count.sum()) @ table[own >> 32] + bias)
+        logits.append((count / count.sum()) @ table[own >> 32])
         truth.append(label[row])
     if not logits:
-        return LanguageModel(tuple(languages), table.astype(np.float32), bias, 1.0, 0.0)
+        return LanguageModel(tuple(languages), table.astype(np.float32), 1.0, 0.0)
     logits, at = np.array(logits), (np.arange(len(truth)), np.array(truth))
-    losses = {t: -np.log(probabilities(logits / t)[at] + 1e-12).mean() for t in np.geomspace(0.1, 10, 41)}
+    losses = {t: -np.log(probabilities(logits / t)[at] + 1e-12).mean() for t in np.geomspace(1, 20, 31)}
     temperature = float(min(losses, key=losses.get))
     least = float(min(0.5, np.quantile(probabilities(logits / temperature)[at], rejected)))
-    return LanguageModel(tuple(languages.tolist()), table.astype(np.float32), bias, temperature, least)
+    return LanguageModel(tuple(languages.tolist()), table.astype(np.float32), temperature, least)
 
 
 def language(model: LanguageModel, text: Column | str = "text") -> Column:

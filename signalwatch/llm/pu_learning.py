@@ -2,9 +2,9 @@
 
 With class prior p, the risk of a scorer is estimated without negative rows as
 p * risk(positives as 1) + max(0, risk(unlabelled as 0) - p * risk(positives as 0)).
-The second part estimates the negatives' risk and can't be below zero; where a
-step drives it there, the scorer is fitting the unlabelled rows by heart, and
-the step is taken back instead (Kiryo et al., 2017).
+The second part estimates the negatives' risk and can't be below zero; where it
+would be, the scorer is fitting the unlabelled rows by heart, and only the
+positives' risk is followed until it is above zero again (Kiryo et al., 2017).
 """
 
 from __future__ import annotations
@@ -66,10 +66,7 @@ def fit_presence_model(positive: np.ndarray, ids: np.ndarray, offsets: np.ndarra
         as_negative = np.logaddexp(0, z) * share
         negative_risk = as_negative[~positive].sum() - prior * as_negative[positive].sum()
         negative_part = np.where(positive, -prior, 1.0) * sigma * share
-        if negative_risk >= 0:
-            slope = negative_part + np.where(positive, prior * (sigma - 1) * share, 0)
-        else:
-            slope = -negative_part
+        slope = np.where(positive, prior * (sigma - 1) * share, 0) + (negative_part if negative_risk >= 0 else 0)
         gradient = np.append(np.bincount(at, slope[rows], len(columns)) + l2 * weights[:-1], slope.sum())
         mean, square = 0.9 * mean + 0.1 * gradient, 0.999 * square + 0.001 * gradient**2
         weights -= rate * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.999**step)) + 1e-8)
