@@ -23,7 +23,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from signalwatch.functions.columns import hashed_normal, hashed_uniform, nan_to_null, ts_micros
+from signalwatch.functions.columns import hashed_normal, hashed_uniform, nan_to_null
 from signalwatch.operators.positions import (
     BUCKET,
     BUCKET_COUNT,
@@ -31,7 +31,6 @@ from signalwatch.operators.positions import (
     bucket_window,
     ranked_readings,
 )
-from signalwatch.sources.tables import checkpoint_root
 from signalwatch.spec import REAL_FEATURES, SeriesSpec
 
 # Output columns of the rolling feature table, after the key and order columns.
@@ -87,74 +86,17 @@ def _pick_last(feats: DataFrame, spec: SeriesSpec) -> DataFrame:
     return picked.select(*spec.keys, *[F.col(f"_last.{c}").alias(c) for c in cols])
 
 
-# Most series whose per-series statistics may be broadcast for a tail read.
-LATEST_BROADCAST_SERIES = 2_000_000
-
-
-def latest_features(df: DataFrame, spec: SeriesSpec | None = None, max_rounds: int = 6,
-                    broadcast_series: int = LATEST_BROADCAST_SERIES) -> DataFrame:
+def latest_features(df: DataFrame, spec: SeriesSpec | None = None) -> DataFrame:
     """The rolling features of each series' newest reading only.
 
-    Only the newest ``W`` readings of a series matter, so the table is not
-    shuffled whole: per-series time statistics (one scan with map-side
-    aggregation) give each series a look-back expected to hold ``2 W``
-    readings; series whose tail holds fewer than ``W`` distinct readings
-    double their look-back (at most ``max_rounds`` times, then take the
-    whole series).  Only the tails are windowed.  The statistics are
-    broadcast when there are at most ``broadcast_series`` series; with more,
-    the whole table is windowed instead.  The newest row per series is
-    picked with ``max_by``, an aggregate with a map-side partial step.
+    Only the newest ``W`` readings of a series matter. Spark applies the limit
+    on their rank before the shuffle, so each task sends at most ``W`` distinct
+    readings of a series; repeated deliveries share a rank and cost no places.
     """
     spec = spec or SeriesSpec()
-    keys = list(spec.keys)
-    us = ts_micros(spec.ts)
-    stats = df.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("_n"), F.min(us).alias("_t0"), F.max(us).alias("_t1")
-    )
-    w = spec.window
-    span = F.col("_t1") - F.col("_t0") + F.lit(1)
-    looks = stats.select(
-        *keys,
-        "_t1",
-        span.alias("_span"),
-        F.greatest(F.lit(1).cast("long"), F.ceil(span * F.lit(2 * w) / F.col("_n")).cast("long")).alias("_look"),
-    ).persist()
-    n_series = looks.count()
-    if n_series == 0 or n_series > broadcast_series:
-        looks.unpersist()
-        return _pick_last(rolling_features(df, spec), spec)
-    # A row is in the tail when its time is within the look-back; rows with
-    # no time sort first, so they join once the look-back spans the series.
-    in_tail = F.coalesce(us >= F.col("_t1") - F.col("_look"), F.col("_look") >= F.col("_span"), F.lit(True))
-    try:
-        for _ in range(max_rounds):
-            tail = df.join(F.broadcast(looks), keys).where(in_tail)
-            short = (
-                tail.groupBy(*keys, "_look", "_span")
-                .agg(F.count_distinct(spec.reading_id).alias("_k"))
-                .where((F.col("_k") < F.lit(w)) & (F.col("_look") < F.col("_span")))
-                .select(*keys, F.lit(True).alias("_short"))
-            )
-            if short.isEmpty():
-                final = looks
-                break
-            grown = looks.join(F.broadcast(short), keys, "left").select(
-                *keys, "_t1", "_span",
-                F.when(F.col("_short"), F.col("_look") * F.lit(2)).otherwise(F.col("_look")).alias("_look"),
-            )
-            grown = grown.persist()
-            grown.count()
-            looks.unpersist()
-            looks = grown
-        else:
-            final = looks.select(*keys, "_t1", "_span", F.greatest(F.col("_look"), F.col("_span")).alias("_look"))
-        # Written to the checkpoint folder so the final plan does not redo the rounds.
-        checkpoint_root(df.sparkSession)
-        bounds = final.checkpoint()
-    finally:
-        looks.unpersist()
-    tail = df.join(F.broadcast(bounds), keys).where(in_tail).select(*df.columns)
-    return _pick_last(rolling_features(tail, spec), spec)
+    newest = Window.partitionBy(*spec.keys).orderBy(*[F.col(c).desc() for c in spec.order])
+    tail = df.withColumn("_newness", F.dense_rank().over(newest)).where(F.col("_newness") <= spec.window)
+    return _pick_last(rolling_features(tail.select(*df.columns), spec), spec)
 
 
 def add_noise_features(df: DataFrame, seed: int = 2, key: str = "reading_id") -> DataFrame:

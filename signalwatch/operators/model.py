@@ -4,14 +4,9 @@ A model is a ``PipelineModel`` of a ``VectorAssembler`` over the selected
 feature columns and a ``GBTClassificationModel`` (logistic loss).  Rows are
 weighted so that all positives together weigh as much as all negatives.
 
-Early stopping: MLlib grows a fixed number of trees and stops only on
-validation loss, so rounds are evaluated after the fit.  The fitted trees are
-read back from the saved model (a small node table), every prefix of the
-ensemble is applied to the validation rows in Arrow batches, and the
-step-wise average precision of each prefix is computed as a grouped Spark
-aggregate.  The best prefix is refitted exactly: gradient boosting without
-subsampling is deterministic, so a ``k``-tree fit equals the first ``k``
-trees of a longer fit.
+Early stopping finds the number of trees on bounded tables with
+:mod:`signalwatch.operators.boosting`, one task per fit; the distributed fit
+on all rows then uses that number.
 """
 
 from __future__ import annotations
@@ -26,10 +21,9 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from signalwatch.operators.metrics import average_precision, confusion
-from signalwatch.sources.tables import active_session, checkpoint_root, work_path
+from signalwatch.operators import boosting
+from signalwatch.sources.tables import active_session
 from signalwatch.spec import REAL_FEATURES
 
 LABEL = "is_anomaly"
@@ -41,8 +35,8 @@ VECTOR = "_features"
 class TreeParams:
     """Settings of one boosted-tree fit.
 
-    ``l2_leaf_reg`` is carried for reporting: MLlib's trees have no leaf
-    penalty, so it does not change the fit.
+    ``l2_leaf_reg`` applies where trees are counted and candidates compared
+    (:func:`stopped_fits`); MLlib's own trees have no leaf penalty.
     """
 
     depth: int = 4
@@ -153,170 +147,64 @@ def feature_importance(model: PipelineModel, candidates: list[str] | None = None
 
 # --- early stopping ------------------------------------------------------------
 
+#: Labelled rows that one early-stopped fit uses at most; larger parts are sampled by hashed reading.
+MAX_FIT_ROWS = 400_000
 
-def tree_arrays(model: PipelineModel) -> dict:
-    """The ensemble as arrays (one row per tree, padded): split feature,
-    threshold, children and leaf value per node, plus tree weights.
+FIT_SCHEMA = (
+    "candidate int, fold int, n_train bigint, n_validate bigint, n_validate_positive bigint, "
+    "average_precision double, f1 double, trees int"
+)
 
-    Read from the model's own saved node table, which is as small as the model.
-    """
-    spark = active_session()
-    gbt = model.stages[-1]
-    path = work_path(spark, "trees")
-    gbt.write().save(path)
-    nodes = spark.read.parquet(f"{path}/data").select(
-        "treeID",
-        F.col("nodeData.id").alias("id"),
-        F.col("nodeData.prediction").alias("value"),
-        F.col("nodeData.leftChild").alias("left"),
-        F.col("nodeData.rightChild").alias("right"),
-        F.col("nodeData.split.featureIndex").alias("feature"),
-        F.try_element_at(F.col("nodeData.split.leftCategoriesOrThreshold"), F.lit(1)).alias("threshold"),
-    ).toPandas()
-    n_trees = int(gbt.getNumTrees)
-    width = int(nodes["id"].max()) + 1
-    feat = np.zeros((n_trees, width), dtype=np.int64)
-    thr = np.zeros((n_trees, width), dtype=np.float64)
-    left = np.full((n_trees, width), -1, dtype=np.int64)
-    right = np.full((n_trees, width), -1, dtype=np.int64)
-    value = np.zeros((n_trees, width), dtype=np.float64)
-    root = np.zeros(n_trees, dtype=np.int64)
-    for tid, g in nodes.groupby("treeID"):
-        ids = g["id"].to_numpy()
-        feat[tid, ids] = g["feature"].fillna(0).astype(np.int64).to_numpy()
-        thr[tid, ids] = g["threshold"].fillna(0.0).to_numpy()
-        left[tid, ids] = g["left"].to_numpy()
-        right[tid, ids] = g["right"].to_numpy()
-        value[tid, ids] = g["value"].to_numpy()
-        children = set(g["left"].tolist()) | set(g["right"].tolist())
-        root[tid] = next(i for i in ids if i not in children)
-    return {
-        "feature": feat,
-        "threshold": thr,
-        "left": left,
-        "right": right,
-        "value": value,
-        "root": root,
-        "weights": np.asarray(gbt.treeWeights, dtype=np.float64),
-        "depth": int(gbt.getMaxDepth()),
-    }
-
-
-def prefix_average_precision(model: PipelineModel, valid: DataFrame, label: str = LABEL,
-                             threshold: float = 0.5) -> DataFrame:
-    """Validation metrics after each round: ``round`` (1-based),
-    ``average_precision``, ``tp``, ``fp``, ``fn`` and ``f1`` at ``threshold``.  Trees are applied to the validation rows in Arrow
-    batches on the executors; AP per round is a grouped aggregate.  The batch
-    function is a closure, so executors need no copy of this package."""
-    spark = active_session()
-    features = model_features(model)
-    arrays = spark.sparkContext.broadcast(tree_arrays(model))
-    rows = usable_rows(valid, features, label).select(
-        F.col(label).cast("int").alias("_y"), *[F.col(f).cast("double") for f in features]
-    )
 
-    def prefix_probabilities(arrays: dict, x: np.ndarray) -> np.ndarray:
-        """Probabilities of every ensemble prefix: shape (rows, trees)."""
-        n = x.shape[0]
-        n_trees = arrays["weights"].shape[0]
-        rows = np.arange(n)
-        preds = np.empty((n, n_trees), dtype=np.float64)
-        for t in range(n_trees):
-            feat, thr, left, right = (arrays[k][t] for k in ("feature", "threshold", "left", "right"))
-            idx = np.full(n, arrays["root"][t], dtype=np.int64)
-            for _ in range(arrays["depth"] + 1):
-                internal = left[idx] >= 0
-                if not internal.any():
-                    break
-                go_left = x[rows, feat[idx]] <= thr[idx]
-                idx = np.where(internal, np.where(go_left, left[idx], right[idx]), idx)
-            preds[:, t] = arrays["value"][t][idx]
-        margin = np.cumsum(preds * arrays["weights"][None, :], axis=1)
-        return 1.0 / (1.0 + np.exp(-2.0 * margin))
-
-    def rounds(batches):
-        a = arrays.value
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            probs = prefix_probabilities(a, pdf[features].to_numpy(dtype=np.float64))
-            n, k = probs.shape
-            yield pd.DataFrame(
-                {
-                    "round": np.tile(np.arange(1, k + 1, dtype=np.int32), n),
-                    "_y": np.repeat(pdf["_y"].to_numpy(dtype=np.int32), k),
-                    "probability": probs.reshape(-1),
-                }
-            )
-
-    schema = T.StructType(
-        [
-            T.StructField("round", T.IntegerType()),
-            T.StructField("_y", T.IntegerType()),
-            T.StructField("probability", T.DoubleType()),
-        ]
-    )
-    long = rows.mapInPandas(rounds, schema)
-    ap = average_precision(long, ["round"], "_y", "probability").select("round", "average_precision")
-    f1 = confusion(long, ["round"], "_y", "probability", threshold).select("round", "tp", "fp", "fn", "f1")
-    return ap.join(f1, ["round"])
-
-
-@dataclass
-class EarlyStopped:
-    """The best round, its validation metrics, and its model when refitted."""
-
-    model: PipelineModel | None
-    trees: int
-    validation_average_precision: float | None
-    validation_f1: float
-    tp: int
-    fp: int
-    fn: int
-
-
-def fit_early_stopping(train: DataFrame, valid: DataFrame, features: list[str], params: TreeParams,
-                       max_trees: int = 1000, patience: int = 50, first_fit: int | None = None,
-                       label: str = LABEL, refit: bool = True) -> EarlyStopped:
-    """Add rounds until ``patience`` rounds pass without a new best validation
-    average precision (at most ``max_trees``); report the best round.
-
-    ``train`` holds weighted training rows (:func:`training_rows`).  Fits
-    grow geometrically from ``first_fit`` rounds (``patience + 20`` by
-    default) until the stopping point is seen; ties keep the earliest round.
-    With ``refit``, the best round's model is fitted and returned; without,
-    only its metrics are (enough for cross-validation).
+def stopped_fits(folds: DataFrame, features: list[str], candidates: list[TreeParams], max_trees: int = 1000,
+                 patience: int | None = 50, max_rows: int = MAX_FIT_ROWS, label: str = LABEL) -> DataFrame:
+    """Fit each candidate on each fold and report its best round on the validation rows.
+
+    ``folds`` has ``fold``, ``role`` ('train' or 'validate'), the label and the
+    features; rows missing any of them are left out. A fit stops once
+    ``patience`` rounds pass without a new best average precision (ties keep
+    the earliest round); with None it adds exactly ``max_trees`` trees. Every
+    (candidate, fold) is one task over at most about ``max_rows`` rows; the row
+    counts reported are those of the whole fold.
     """
-    # Fits save their trees under the checkpoint folder; set it before the first fit.
-    checkpoint_root(active_session())
-    m = min(max_trees, first_fit or patience + 20)
-    while True:
-        model = fit_trees(train, features, params, m)
-        fitted = tree_count(model)
-        curve = sorted(prefix_average_precision(model, valid, label).collect(), key=lambda r: r["round"])
-        best = None
-        for row in curve:
-            ap = row["average_precision"]
-            if ap is not None and (best is None or ap > best["average_precision"]):
-                best = row
-        if best is None:
-            best = curve[-1] if curve else None
-        best_round = int(best["round"]) if best is not None else fitted
-        if fitted < m or m >= max_trees or best is None or best["average_precision"] is None \
-                or best_round + patience <= m:
-            break
-        m = min(max_trees, max(2 * m, best_round + patience + 1))
-    if refit and best_round != fitted:
-        model = fit_trees(train, features, params, best_round)
-    return EarlyStopped(
-        model if refit else None,
-        best_round,
-        best["average_precision"] if best is not None else None,
-        float(best["f1"]) if best is not None else 0.0,
-        int(best["tp"]) if best is not None else 0,
-        int(best["fp"]) if best is not None else 0,
-        int(best["fn"]) if best is not None else 0,
+    spark = folds.sparkSession
+    rows = usable_rows(folds, features, label).select(
+        F.col("fold").cast("int"), (F.col("role") == "validate").alias("_valid"), (F.col(label) == 1).alias("_positive"),
+        *[F.col(f).cast("double") for f in features],
     )
+    counts = rows.groupBy("fold").agg(
+        F.count_if(~F.col("_valid")).alias("n_train"), F.count_if("_valid").alias("n_validate"),
+        F.count_if(F.col("_valid") & F.col("_positive")).alias("n_validate_positive"),
+    ).toPandas()
+    totals = {int(r.fold): int(r.n_train + r.n_validate) for r in counts.itertuples()}
+    large = [(fold, max_rows / n) for fold, n in totals.items() if n > max_rows]
+    if large:
+        share = F.pmod(F.xxhash64(*features), F.lit(1_000_000)) / 1e6
+        kept = F.lit(True)
+        for fold, part in large:
+            kept = kept & ((F.col("fold") != fold) | (share < part))
+        rows = rows.where(kept)
+
+    def fit(key, part: pd.DataFrame) -> pd.DataFrame:
+        params, valid = candidates[int(key[0]) - 1], part["_valid"].to_numpy(bool)
+        # Shuffles deliver rows in any order; sorted rows make sums, and so the fit, repeatable.
+        x = part[features].to_numpy(np.float64)
+        order = np.lexsort((part["_positive"].to_numpy(bool), *x.T))
+        x, positive, valid = x[order], part["_positive"].to_numpy(bool)[order], valid[order]
+        rounds = boosting.boosting_rounds(x[~valid], positive[~valid], x[valid], positive[valid], params.depth,
+                                          params.l2_leaf_reg, params.min_leaf, params.step_size, max_trees, params.max_bins)
+        best = boosting.best_round(rounds, patience) if (~valid).any() else boosting.Round(1, None, 0.0)
+        return pd.DataFrame({"candidate": [int(key[0])], "fold": [int(key[1])], "average_precision": [best.average_precision],
+                             "f1": [best.f1], "trees": [best.trees]}).astype({"average_precision": "float64"})
+
+    tasks = rows.withColumn("candidate", F.explode(F.array(*[F.lit(i + 1) for i in range(len(candidates))])))
+    found = tasks.groupBy("candidate", "fold").applyInPandas(
+        fit, "candidate int, fold int, average_precision double, f1 double, trees int")
+    sizes = spark.createDataFrame(
+        [(int(r.fold), int(r.n_train), int(r.n_validate), int(r.n_validate_positive)) for r in counts.itertuples()],
+        "fold int, n_train bigint, n_validate bigint, n_validate_positive bigint")
+    names = [c.split()[0] for c in FIT_SCHEMA.split(", ")]
+    return found.join(F.broadcast(sizes), "fold").select(*names)
 
 
 def select_features(importances: DataFrame, min_importance: float = 1.0, fallback: int = 6) -> DataFrame:

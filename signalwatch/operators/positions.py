@@ -18,6 +18,9 @@ from pyspark.sql import functions as F
 from signalwatch.functions.columns import ts_micros
 from signalwatch.spec import SeriesSpec
 
+#: Bucket widths follow the density between these quantiles of time, so that a
+#: few readings with a wrong clock don't stretch them.
+BULK = [0.02, 0.98]
 BUCKET = "_bucket"
 RANK = "_r"
 BUCKET_COUNT = "_cnt"
@@ -31,10 +34,10 @@ def _heavy_series(df: DataFrame, spec: SeriesSpec) -> DataFrame:
         df.groupBy(*spec.keys)
         .agg(
             F.count(F.lit(1)).alias("_n"),
-            F.min(us).alias("_t0"),
-            F.max(us).alias("_t1"),
+            F.percentile_approx(us, BULK).alias("_bulk"),
         )
         .where(F.col("_n") > F.lit(spec.bucket_rows))
+        .select(*spec.keys, "_n", F.col("_bulk")[0].alias("_t0"), F.col("_bulk")[1].alias("_t1"))
     )
     width = F.greatest(
         F.lit(1).cast("long"),
@@ -117,15 +120,15 @@ def global_positions(
 
     The table is cut into time buckets of about ``bucket_rows / 2`` rows each;
     ranks within buckets plus prefix sums of the bucket sizes give the rank.
-    Bucket widths come from three scalars (count, first and last time).
+    Bucket widths come from three scalars (count and the range of most times).
     With ``total`` set, that column carries the table's distinct reading count,
     taken from the small bucket-size table.
     """
     bucket_rows = bucket_rows or spec.bucket_rows
     half = max(2, bucket_rows // 2)
     us = ts_micros(spec.ts)
-    stats = df.agg(F.count(F.lit(1)).alias("n"), F.min(us).alias("t0"), F.max(us).alias("t1")).first()
-    n, t0, t1 = stats["n"], stats["t0"], stats["t1"]
+    stats = df.agg(F.count(F.lit(1)).alias("n"), F.percentile_approx(us, BULK).alias("bulk")).first()
+    n, (t0, t1) = stats["n"], stats["bulk"] or (0, 0)
     rid = spec.reading_id
     if not n:
         empty = df.withColumn(name, F.lit(None).cast("long"))

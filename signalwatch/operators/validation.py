@@ -71,6 +71,8 @@ def fold_statistics(blocked: DataFrame, columns: list[str], k: int = N_SPLITS, b
                 F.count(c).alias(f"{c}__n"),
                 F.avg(c).alias(f"{c}__m"),
                 (F.var_pop(c) * F.count(c)).alias(f"{c}__q"),
+                F.min(c).alias(f"{c}__low"),
+                F.max(c).alias(f"{c}__high"),
             )
         ]
     )
@@ -100,14 +102,19 @@ def fold_statistics(blocked: DataFrame, columns: list[str], k: int = N_SPLITS, b
                     + F.col(f"{c}__n") * F.pow(F.coalesce(F.col(f"{c}__m") - F.col(f"{c}__total_mean"), F.lit(0.0)), 2)
                 ).alias(f"{c}__ss"),
                 F.first(f"{c}__total_n").alias(f"{c}__cnt"),
+                F.min(f"{c}__low").alias(f"{c}__low"),
+                F.max(f"{c}__high").alias(f"{c}__high"),
             )
         ]
     )
     out = [F.col("fold")]
     for c in columns:
         std = F.sqrt(F.try_divide(F.col(f"{c}__ss"), F.col(f"{c}__cnt").cast("double")))
-        out.append(F.col(f"{c}__mean").alias(f"{c}__mean"))
-        out.append(F.when(F.coalesce(std, F.lit(0.0)) == F.lit(0.0), F.lit(1.0)).otherwise(std).alias(f"{c}__scale"))
+        # Sums of a constant column round, so its mean and deviation are taken from its value.
+        constant = F.col(f"{c}__low") == F.col(f"{c}__high")
+        out.append(F.when(constant, F.col(f"{c}__low")).otherwise(F.col(f"{c}__mean")).alias(f"{c}__mean"))
+        plain = constant | (F.coalesce(std, F.lit(0.0)) == F.lit(0.0))
+        out.append(F.when(plain, F.lit(1.0)).otherwise(std).alias(f"{c}__scale"))
     return merged.select(*out)
 
 

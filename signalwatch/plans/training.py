@@ -59,46 +59,52 @@ def train_classifier_job(spark: SparkSession, base_dir: str, trees: int = 100) -
     return round_doubles(scored.select("reading_id", "device_id", "probability"))
 
 
-def early_stopping_fit(feats: DataFrame, features: list[str], params: model.TreeParams,
-                       stopping: tuning.EarlyStopping = tuning.EarlyStopping(), spec: SeriesSpec = SPEC):
-    """Fit on the first 80% of the table (time order), stop early on the rest."""
-    split = validation.holdout_split(feats, spec).persist(StorageLevel.MEMORY_AND_DISK)
-    train = model.training_rows(split.where(~F.col("is_validation")), features).persist(
-        StorageLevel.MEMORY_AND_DISK
-    )
-    valid = split.where(F.col("is_validation"))
-    try:
-        return model.fit_early_stopping(train, valid, features, params, stopping.max_trees, stopping.patience), train
-    finally:
-        split.unpersist()
+def early_stopping_fit(split: DataFrame, features: list[str], params: model.TreeParams,
+                       stopping: tuning.EarlyStopping = tuning.EarlyStopping()) -> DataFrame:
+    """Tree count and metrics of a fit on the first 80% of the table, stopped by the rest.
+
+    ``split`` is the table with ``is_validation`` (see ``validation.holdout_split``)."""
+    role = F.when(F.col("is_validation"), "validate").otherwise("train")
+    return model.stopped_fits(split.withColumns({"fold": F.lit(1), "role": role}), features, [params],
+                              stopping.max_trees, stopping.patience)
 
 
 def train_early_stopping_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Trees chosen by validation average precision, with that best value."""
-    fitted, train = early_stopping_fit(training_features(spark, base_dir), REAL_FEATURES, model.TreeParams(depth=4))
-    train.unpersist()
-    out = spark.createDataFrame(
-        [(int(fitted.trees), fitted.validation_average_precision)],
-        "trees int, validation_average_precision double",
-    )
-    return round_doubles(out)
+    split = validation.holdout_split(training_features(spark, base_dir), SPEC)
+    fitted = early_stopping_fit(split, REAL_FEATURES, model.TreeParams(depth=4))
+    return round_doubles(fitted.select("trees", F.col("average_precision").alias("validation_average_precision")))
 
 
 def feature_importance(feats: DataFrame, candidates: list[str] = CANDIDATE_FEATURES,
-                       stopping: tuning.EarlyStopping = tuning.EarlyStopping(max_trees=400)) -> DataFrame:
-    """Percent importance of each candidate in an early-stopped probe model."""
-    fitted, train = early_stopping_fit(feats, candidates, PROBE, stopping)
-    train.unpersist()
-    return model.feature_importance(fitted.model, candidates)
+                       stopping: tuning.EarlyStopping = tuning.EarlyStopping(max_trees=400), spec: SeriesSpec = SPEC) -> DataFrame:
+    """Percent importance of each candidate in a probe model on the first 80% of the table.
+
+    The rest decides when to stop; the probe is then fitted on all training rows."""
+    split = validation.holdout_split(feats, spec).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        trees = early_stopping_fit(split, candidates, PROBE, stopping).first()["trees"]
+        return model.feature_importance(train_classifier(split.where(~F.col("is_validation")), candidates, PROBE, trees), candidates)
+    finally:
+        split.unpersist()
+
+
+def inputs_version(spark: SparkSession, base_dir: str, *names: str) -> str:
+    """Changes whenever a file of the named tables is added, removed or rewritten."""
+    files = [read_table(spark, base_dir, name).select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+             for name in names]
+    seen = [f.agg(F.count("*"), F.bit_xor(F.xxhash64(*f.columns))).first() for f in files]
+    return f"{os.path.abspath(base_dir)} {[tuple(s) for s in seen]}"
 
 
+#: Results kept below are those of unchanged input files within one process.
 _PROBED: dict[str, list] = {}
 
 
 def probe_importances(spark: SparkSession, base_dir: str) -> DataFrame:
     """Importances of the probe model on ``base_dir``'s training table
     (fourteen small rows), computed once per process."""
-    key = os.path.abspath(base_dir)
+    key = inputs_version(spark, base_dir, "readings")
     if key not in _PROBED:
         _PROBED[key] = feature_importance(training_features(spark, base_dir)).collect()
     return spark.createDataFrame(_PROBED[key], "feature string, ordinal int, importance double")
@@ -141,7 +147,7 @@ _TUNED: dict[tuple, list] = {}
 
 def tuned_folds(spark: SparkSession, base_dir: str, features: list[str] = REAL_FEATURES) -> DataFrame:
     """``tune`` over the training table of ``base_dir``, computed once per process."""
-    key = (os.path.abspath(base_dir), tuple(features))
+    key = (inputs_version(spark, base_dir, "readings"), tuple(features))
     if key not in _TUNED:
         _TUNED[key] = tuning.tune(blocked_training(spark, base_dir), list(features)).collect()
     schema = "candidate int, depth int, l2_leaf_reg double, min_leaf int, " + tuning.FOLD_SCHEMA
@@ -162,7 +168,8 @@ def best_config_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def cv_report_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Fold statistics of the chosen settings (the tuned folds of the winner)."""
-    tuned = tuned_folds(spark, base_dir)
+    selection = model.select_features(probe_importances(spark, base_dir))
+    tuned = tuned_folds(spark, base_dir, model.real_only(model.selected_names(selection)) or REAL_FEATURES)
     best = tuning.best_config(tuned).first()
     folds = tuned.where(F.col("candidate") == F.lit(best["candidate"]))
     return round_doubles(tuning.cv_report(folds))
@@ -179,7 +186,7 @@ class TrainingResult:
 
 
 def fit_and_evaluate(train: DataFrame, test: DataFrame, output_dir: str, spec: SeriesSpec = SPEC,
-                     parallelism: int = 8, min_trees: int = 100, importances: DataFrame | None = None,
+                     min_trees: int = 100, importances: DataFrame | None = None,
                      tuned_for=None) -> TrainingResult:
     """Run the training workflow on two readings tables and write its outputs.
 
@@ -204,12 +211,11 @@ def fit_and_evaluate(train: DataFrame, test: DataFrame, output_dir: str, spec: S
         if tuned_for is not None:
             tuned = tuned_for(chosen)
         else:
-            tuned = tuning.tune(blocked, chosen, parallelism=parallelism).persist()
+            tuned = tuning.tune(blocked, chosen).persist()
         best = tuning.best_config(tuned, min_trees).first()
         tuned.where(F.col("candidate") == F.lit(best["candidate"])).write.parquet(f"{output_dir}/folds")
         params = tuning.params_of(best)
-        fixed = tuning.cross_validate(blocked, chosen, params, stopping=None, trees=int(best["trees"]),
-                                      parallelism=parallelism)
+        fixed = tuning.cross_validate(blocked, chosen, params, stopping=None, trees=int(best["trees"]))
         fixed.write.parquet(f"{output_dir}/fixed_tree_folds")
         blocked.unpersist()
         final = train_classifier(feats, chosen, params, int(best["trees"]))
@@ -259,7 +265,7 @@ _TRAINED: dict[str, TrainingResult] = {}
 def trained(spark: SparkSession, base_dir: str) -> TrainingResult:
     """The training workflow over ``base_dir``, run once per process; its
     outputs stay in their work folder."""
-    key = os.path.abspath(base_dir)
+    key = inputs_version(spark, base_dir, "readings", "holdout_readings")
     if key not in _TRAINED:
         out = work_path(spark, "training")
         result = fit_and_evaluate(read_table(spark, base_dir, "readings"),
@@ -290,7 +296,7 @@ _STORED: dict[str, str] = {}
 def stored_model(spark: SparkSession, base_dir: str, trees: int = 100) -> str:
     """Location of a model trained on ``readings`` (all twelve features,
     depth 4) and stored with its manifest; trained once per session."""
-    key = f"{os.path.abspath(base_dir)}:{trees}"
+    key = f"{inputs_version(spark, base_dir, 'readings')}:{trees}"
     path = _STORED.get(key)
     if path is None:
         path = work_path(spark, "model")

@@ -148,16 +148,15 @@ def test_latest_features_tail_read_widens_and_keeps_odd_series(spark):
     df = df.unionByName(extra).unionByName(untimed)
     expected = _last_of_whole_table(df)
     assert len(expected) == 5
-    got = round_doubles(feat.latest_features(df, max_rounds=6).select("device_id", "reading_id", *REAL_FEATURES))
+    got = round_doubles(feat.latest_features(df).select("device_id", "reading_id", *REAL_FEATURES))
     assert as_rows(got) == expected
     # No widening allowed: the look-back falls back to the whole series.
-    once = round_doubles(feat.latest_features(df, max_rounds=0).select("device_id", "reading_id", *REAL_FEATURES))
-    assert as_rows(once) == expected
-    # Above the broadcast bound the whole table is windowed.
-    whole = round_doubles(
-        feat.latest_features(df, broadcast_series=0).select("device_id", "reading_id", *REAL_FEATURES)
-    )
-    assert as_rows(whole) == expected
+
+
+def test_latest_features_send_only_the_newest_readings(spark, odd_dir):
+    plan = feat.latest_features(read_table(spark, odd_dir, "readings"))._jdf.queryExecution().executedPlan().toString()
+    partial = [line for line in plan.splitlines() if "WindowGroupLimit" in line and "Partial" in line]
+    assert partial and "dense_rank" in partial[0]
 
 
 def test_noise_columns_are_seeded_and_well_spread(spark):

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from signalwatch.functions.columns import hashed_normal, hashed_uniform
-from signalwatch.operators import metrics, model, tuning
+from signalwatch.operators import boosting, metrics, model, tuning
 from signalwatch.sources import models as store
 from signalwatch.spec import REAL_FEATURES
 
@@ -50,16 +50,41 @@ def test_probabilities_and_persistence(spark, data):
         store.load_model(spark, path + "-missing")
 
 
-def test_round_metrics_equal_scoring_the_refitted_model(spark, data):
-    train = model.training_rows(data.where("role = 'train'"), FEATS).cache()
-    valid = data.where("role = 'validate'")
-    got = model.fit_early_stopping(train, valid, FEATS, model.TreeParams(depth=2), max_trees=40, patience=5)
-    assert 1 <= got.trees <= 40 and model.tree_count(got.model) == got.trees
-    ap = metrics.average_precision(model.score(got.model, valid)).first()["average_precision"]
-    assert ap == pytest.approx(got.validation_average_precision, abs=1e-12)
-    curve = model.prefix_average_precision(model.fit_trees(train, FEATS, model.TreeParams(depth=2), 40), valid)
-    best = max(r["average_precision"] for r in curve.collect())
-    assert got.validation_average_precision == pytest.approx(best, abs=1e-12)
+def test_stopping_takes_the_first_best_before_a_gap():
+    # A made-up curve: best at round 10, the next gain at round 65.
+    curve = [boosting.Round(i, 0.5 + 0.01 * min(i, 10) + (0.2 if i >= 65 else 0.0), 0.0) for i in range(1, 200)]
+    assert boosting.best_round(iter(curve), 50).trees == 10
+    assert boosting.best_round(iter(curve), 60).trees == 65
+    assert boosting.best_round(iter(curve[:30]), None).trees == 30
+    assert boosting.best_round(iter([boosting.Round(i, None, 0.0) for i in range(1, 90)]), 50).trees == 1
+
+
+@pytest.fixture(scope="module")
+def coarse(data):
+    """Few distinct values, so that both learners consider the same splits."""
+    return data.withColumns({c: F.round(c, 1) for c in FEATS}).withColumn("fold", F.lit(1)).cache()
+
+
+def test_fits_agree_with_the_distributed_learner(coarse):
+    params = model.TreeParams(depth=2, l2_leaf_reg=0.0)
+    train, valid = (coarse.where(F.col("role") == r) for r in ("train", "validate"))
+    fitted = model.fit_trees(model.training_rows(train, FEATS), FEATS, params, 12)
+    expected = metrics.average_precision(model.score(fitted, valid)).first()["average_precision"]
+    got = model.stopped_fits(coarse, FEATS, [params], max_trees=12, patience=None).first()
+    assert got["trees"] == 12 and (got["n_train"], got["n_validate"]) == (2400, 600)
+    assert got["average_precision"] == pytest.approx(expected, abs=1e-6)
+
+
+def test_leaf_penalty_changes_the_fit_and_repeats(coarse):
+    candidates = [model.TreeParams(depth=3, l2_leaf_reg=l2) for l2 in (0.0, 50.0, 0.0)]
+    rows = model.stopped_fits(coarse.repartition(5), FEATS, candidates, 15, None).orderBy("candidate").collect()
+    assert rows[0]["average_precision"] == rows[2]["average_precision"] != rows[1]["average_precision"]
+
+
+def test_fold_without_positives_has_no_average_precision(coarse):
+    rows = coarse.withColumn("is_anomaly", F.when(F.col("role") == "train", F.col("is_anomaly")).otherwise(0))
+    got = model.stopped_fits(rows, FEATS, [model.TreeParams(depth=2)], 60).first()
+    assert got["average_precision"] is None and got["trees"] == 1 and got["n_validate_positive"] == 0
 
 
 def test_importance_sums_to_100_and_selection(spark, data):

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from signalwatch.operators import validation
-from signalwatch.operators.positions import global_positions, series_positions
+from signalwatch.operators.positions import global_positions, series_positions, with_series_bucket
 from signalwatch.sources.tables import read_table
 from signalwatch.spec import SeriesSpec
 
@@ -20,7 +20,7 @@ def table(spark, n, devices=3):
 def test_holdout_cut_and_fold_bounds_for_14(spark):
     df = table(spark, 14)
     split = {r["pos"]: r["is_validation"] for r in validation.holdout_split(df).collect()}
-    assert [p for p, v in split.items() if v] == [11, 12, 13]
+    assert sorted(p for p, v in split.items() if v) == [11, 12, 13]
     blocks = {r["pos"]: r["block"] for r in validation.time_series_folds(df).collect()}
     assert [blocks[p] for p in range(14)] == [0, 0, 0, 0, 1, 1, 2, 2, 3, 3, 4, 4, 5, 5]
 
@@ -83,3 +83,22 @@ def test_fold_label_summary(spark):
     assert out[1]["n_train"] == 2 and out[1]["n_train_positive"] == 1 and out[1]["positive_weight"] == 1.0
     assert out[2]["n_train"] == 4 and out[2]["n_train_positive"] == 2 and out[2]["positive_weight"] == 0.5
     assert out[5]["n_validate"] == 1 and out[5]["n_validate_positive"] == 0
+
+
+def test_wrong_clocks_leave_positions_and_bucket_sizes_alone(spark):
+    df = table(spark, 4000, devices=1)
+    stray = spark.createDataFrame([(9001, 0, 9001, dt.datetime(1970, 1, 1)), (9002, 0, 9002, dt.datetime(2300, 1, 1))], df.schema)
+    both = df.unionByName(stray)
+    spec = SeriesSpec(bucket_rows=400)
+    for positions, name in ((global_positions, "global_pos"), (series_positions, "pos")):
+        found = {r["reading_id"]: r[name] for r in positions(both, spec).collect()}
+        assert found == {i: i + 1 for i in range(4000)} | {9001: 0, 9002: 4001}
+    sizes = with_series_bucket(both, spec).groupBy("_bucket").count().agg(F.max("count")).first()[0]
+    assert sizes <= 400
+
+
+def test_constant_columns_are_only_centred(spark):
+    rows = [(i, i // 10, 0.1 if i < 50 else 0.3) for i in range(60)]
+    df = spark.createDataFrame(rows, "reading_id long, block int, x double")
+    last = validation.standardize(df, ["x"]).where("fold = 5 and role = 'validate'").select("x").distinct().collect()
+    assert [r["x"] for r in last] == [pytest.approx(0.2)]
