@@ -185,7 +185,7 @@ def stopped_fits(folds: DataFrame, features: list[str], candidates: list[TreePar
             kept = kept & ((F.col("fold") != fold) | (share < part))
         rows = rows.where(kept)
 
-    def fit(key, part: pd.DataFrame) -> pd.DataFrame:
+    def fit(key: tuple, part: pd.DataFrame) -> pd.DataFrame:
         params, valid = candidates[int(key[0]) - 1], part["_valid"].to_numpy(bool)
         # Shuffles deliver rows in any order; sorted rows make sums, and so the fit, repeatable.
         x = part[features].to_numpy(np.float64)
