@@ -22,7 +22,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, functions as F
 
-from signalwatch.llm.arrow import text_function
+from signalwatch.llm.arrow import portions, text_function
 from signalwatch.sources.tables import checkpoint_root, work_path
 
 ANCHOR = 32
@@ -30,7 +30,7 @@ COVER = 16
 #: Strings of one text that are searched for anchors at a time.
 PIECE = 1 << 19
 #: Bytes of text whose buckets are sorted at a time.
-BLOCK = 1 << 22
+BLOCK = 1 << 20
 BITS = 27
 
 
@@ -229,9 +229,9 @@ def cut(text: Column | str, spans: Column | str, whole_characters: bool = False)
         return kept, len(value), len(value) - len(kept), len(runs)
 
     def run(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        for texts, lists in batches:
-            rows = [one(t.as_buffer().to_pybytes() if t.is_valid else b"", s.as_py()) for t, s in zip(texts, lists)]
-            columns = list(zip(*rows)) or [[]] * len(fields)
+        for texts, lists, rows in ((t, s, r) for t, s in batches for r in portions(t)):
+            found = [one(t.as_buffer().to_pybytes() if t.is_valid else b"", s.as_py()) for t, s in zip(texts[rows], lists[rows])]
+            columns = list(zip(*found)) or [[]] * len(fields)
             yield pa.StructArray.from_arrays([pa.array(c, kind) for c, (_, kind) in zip(columns, fields)], [name for name, _ in fields])
 
     column = lambda c: F.col(c) if isinstance(c, str) else c
