@@ -15,11 +15,16 @@ def in_fold(doc_id: Column | str, folds: int, fold: int) -> Column:
 def sample_ids(rows: DataFrame, per_class: int) -> DataFrame:
     """At most ``per_class`` rows of ``(doc_id, label)`` for each label, in hashed id order.
 
-    Every map task sends at most ``per_class`` rows of a label, so the size is
-    bounded by ``per_class`` times the number of labels, whatever the input.
+    Rows are counted first, and only ids whose hash lies in the lowest part of
+    its range, with about twice the rows wanted, go on to the final choice. So
+    its size is bounded by ``per_class`` and the number of labels, whatever the input.
     """
-    order = Window.partitionBy("label").orderBy(F.xxhash64("doc_id"), "doc_id")
-    ranked = rows.select("doc_id", "label").withColumn("_place", F.row_number().over(order))
+    place = F.xxhash64("doc_id")
+    part, low = place / 2.0**64 + 0.5, F.lit(False)
+    for label, n in rows.groupBy("label").count().collect():
+        low |= F.col("label").eqNullSafe(F.lit(label)) & (part <= (2 * per_class + 100) / n)
+    order = Window.partitionBy("label").orderBy(place, "doc_id")
+    ranked = rows.where(low).select("doc_id", "label").withColumn("_place", F.row_number().over(order))
     return ranked.where(F.col("_place") <= per_class).select("doc_id", "label")
 
 

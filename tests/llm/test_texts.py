@@ -11,7 +11,7 @@ import tiktoken
 import xxhash
 from pyspark.sql import functions as F
 
-from signalwatch.llm import bpe, decontamination, language_id, quality, simhash, suffix_dedup, toxicity
+from signalwatch.llm import bpe, decontamination, language_id, quality, sampling, simhash, suffix_dedup, toxicity
 
 WORDS = [a + b for a in ("ka", "lo", "mi", "ne", "ru", "sta", "vo") for b in ("ren", "dal", "tis", "mo", "per", "gan")]
 
@@ -183,6 +183,15 @@ def test_quality_is_learned_from_positives_and_unlabelled_text(spark):
     assert all(0 <= r["s"] <= 1 for r in scores)
 
 
+def test_sample_is_the_lowest_hashes_of_each_label(spark):
+    rows = spark.range(6000).selectExpr("id AS doc_id", "CASE WHEN id % 100 = 0 THEN 'rare' WHEN id % 100 = 1 THEN NULL ELSE 'usual' END AS label")
+    found = {(r["doc_id"], r["label"]) for r in sampling.sample_ids(rows, 50).collect()}
+    hashed = rows.withColumn("h", F.xxhash64("doc_id")).collect()
+    for label in ("rare", None, "usual"):
+        lowest = sorted((r["h"], r["doc_id"]) for r in hashed if r["label"] == label)[:50]
+        assert {i for i, of in found if of == label} == {i for _, i in lowest}
+
+
 def test_empty_tables_give_empty_results(spark, no_documents, rank_file):
     items = spark.createDataFrame([(1, prose(1))], "item_id bigint, text string")
     assert simhash.near_duplicates(no_documents).count() == 0
