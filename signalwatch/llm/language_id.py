@@ -88,11 +88,12 @@ def train(label: np.ndarray, n_classes: int, ids: np.ndarray, offsets: np.ndarra
             if at.start == at.stop:
                 continue
             share = counts[at] / counts[at].sum()
-            mean = share @ embeddings[buckets[at]]
+            rows = embeddings[buckets[at]]
+            mean = share @ rows
             slope = probabilities(mean @ weights)
             slope[label[row]] -= 1
             slope *= rate * (1 - step / (steps + 1))
-            embeddings[buckets[at]] -= np.outer(share * len(share) ** 0.5, weights @ slope)
+            embeddings[buckets[at]] = rows - np.outer(share * len(share) ** 0.5, weights @ slope)
             weights -= np.outer(mean, slope) * size
     embeddings[np.setdiff1d(np.arange(BUCKETS), buckets)] = 0
     return embeddings @ weights
