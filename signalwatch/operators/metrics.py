@@ -179,8 +179,8 @@ def average_precision(df: DataFrame, by=(), label: str = "is_anomaly", score: st
     )
     term = F.col("_tp").cast("double") * F.col("_ctp").cast("double") / F.col("_cn").cast("double")
     out = cum.groupBy(*by).agg(
-        F.sum("_n").cast("long").alias("n"),
-        F.sum("_tp").cast("long").alias("n_positive"),
+        F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("n"),
+        F.coalesce(F.sum("_tp"), F.lit(0)).cast("long").alias("n_positive"),
         F.sum(term).alias("_num"),
     )
     return out.withColumn(
@@ -206,17 +206,21 @@ def alert_summary(df: DataFrame, by=(), label: str = "is_anomaly", score: str =
     )
 
 
-def latency_summary(df: DataFrame, by=("run_id",), value: str = "latency_ms") -> DataFrame:
+def latency_summary(df: DataFrame, by=("run_id",), value: str = "latency_ms", shared=()) -> DataFrame:
     """Mean, median, P95 and P99 (linear interpolation between ranks) and
-    ``1000 / mean`` rows a second, over non-null values per group."""
+    ``1000 / mean`` rows a second, over non-null values per group.
+
+    ``shared`` names columns that all rows of a group have in common; they are kept."""
     v = F.col(value)
     agg = df.groupBy(*by).agg(
         F.count(v).alias("n"),
         F.avg(v).alias("mean_ms"),
         F.percentile(v, [0.5, 0.95, 0.99]).alias("_q"),
+        *[F.min(c).alias(c) for c in shared],
     )
     return agg.select(
         *by,
+        *shared,
         "n",
         "mean_ms",
         F.col("_q")[0].alias("median_ms"),
@@ -272,11 +276,15 @@ def cv_summary(fold_metrics: DataFrame, by=(), with_trees: bool = False) -> Data
 
 
 def fold_metrics(scored: DataFrame, fold: str = "fold", label: str = "is_anomaly",
-                 score: str = "probability", threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
-    """Per fold: n, n_positive, average precision and F1 of the scored rows."""
+                 score: str = "probability", threshold: float = DEFAULT_THRESHOLD, folds: int = 5) -> DataFrame:
+    """Per fold from 1 to ``folds``: n, n_positive, average precision and F1 of the scored rows.
+
+    A fold without usable rows has counts and F1 of 0 and no average precision."""
+    numbers = scored.sparkSession.range(1, folds + 1).select(F.col("id").cast("int").alias(fold))
     ap = average_precision(scored, [fold], label, score)
     f1 = confusion(scored, [fold], label, score, threshold).select(fold, "tp", "fp", "fn", "f1")
-    return ap.join(f1, [fold], "full")
+    out = numbers.join(ap, [fold], "left").join(f1, [fold], "left")
+    return out.fillna(0, ["n", "n_positive", "tp", "fp", "fn", "f1"])
 
 
 def alert_message(score: str = "probability", idx: str = "idx", vib: str = "sensor_vibration",

@@ -1,8 +1,7 @@
 """Batch jobs over a folder of readings tables.
 
 Each job takes ``(spark, base_dir)``, reads the tables it needs under their
-declared schemas, runs the operators and returns the result table.  Doubles
-are rounded to 6 decimals on output so results compare stably as text.
+declared schemas, runs the operators and returns the result table.
 """
 
 from __future__ import annotations
@@ -10,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from signalwatch.functions.columns import round_doubles
 from signalwatch.operators import features as feat
 from signalwatch.operators import inject, metrics, quality, validation
 from signalwatch.operators.positions import global_positions, series_positions
@@ -29,12 +27,12 @@ def _features(spark, base_dir, table="readings", spec=SPEC) -> DataFrame:
 def rolling_features_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """The twelve rolling features of every distinct reading of ``readings``."""
     out = _features(spark, base_dir).select(*feat.ROLLING_KEY_COLUMNS, *REAL_FEATURES)
-    return round_doubles(out)
+    return out
 
 
 def _per_feature(spark, base_dir, suffix):
     cols = [f"vib_{suffix}", f"temp_{suffix}"]
-    return round_doubles(_features(spark, base_dir).select(*KEY_COLUMNS, *cols))
+    return _features(spark, base_dir).select(*KEY_COLUMNS, *cols)
 
 
 def roll_mean_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -65,7 +63,7 @@ def rate_job(spark: SparkSession, base_dir: str) -> DataFrame:
 def latest_features_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """The twelve features of each device's newest held-out reading."""
     latest = feat.latest_features(read_table(spark, base_dir, "holdout_readings"), SPEC)
-    return round_doubles(latest.select("device_id", "reading_id", "ts", *REAL_FEATURES))
+    return latest.select("device_id", "reading_id", "ts", *REAL_FEATURES)
 
 
 def row_position_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -90,36 +88,32 @@ def _distinct(spark, base_dir, table):
 def label_summary_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per device: labelled, unlabelled and anomalous readings and the anomaly rate."""
     out = metrics.label_summary(_distinct(spark, base_dir, "readings"), ["device_id"])
-    return round_doubles(out.select("device_id", "n_labelled", "n_unlabelled", "n_anomalies", "anomaly_rate"))
+    return out.select("device_id", "n_labelled", "n_unlabelled", "n_anomalies", "anomaly_rate")
 
 
 def class_weight_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """The training weight of anomaly rows over the whole readings table."""
     out = metrics.class_weight(_distinct(spark, base_dir, "readings"))
-    return round_doubles(out.select("n", "n_positive", "positive_weight", "negative_weight"))
+    return out.select("n", "n_positive", "positive_weight", "negative_weight")
 
 
 def weighted_training_rows_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each labelled reading with its class weight."""
     out = metrics.weighted_rows(_distinct(spark, base_dir, "readings"))
-    return round_doubles(out.select("reading_id", "device_id", "is_anomaly", "weight"))
+    return out.select("reading_id", "device_id", "is_anomaly", "weight")
 
 
 def latency_summary_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per replay run: exact latency mean, median, P95, P99 and rows a second."""
     log = read_table(spark, base_dir, "latency_log")
-    stats = metrics.latency_summary(log, ["run_id"])
-    device = log.groupBy("run_id").agg(F.min("device_id").alias("device_id"))
-    out = stats.join(device, ["run_id"])
-    return round_doubles(
-        out.select("run_id", "device_id", "n", "mean_ms", "median_ms", "p95_ms", "p99_ms", "rows_per_s")
-    )
+    out = metrics.latency_summary(log, ["run_id"], shared=["device_id"])
+    return out.select("run_id", "device_id", "n", "mean_ms", "median_ms", "p95_ms", "p99_ms", "rows_per_s")
 
 
 def approx_latency_summary_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per run and fleet-wide: exact count and mean, sketched percentiles."""
     log = read_table(spark, base_dir, "latency_log")
-    return round_doubles(metrics.approx_latency_summary(log, "run_id"))
+    return metrics.approx_latency_summary(log, "run_id")
 
 
 def holdout_split_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -143,16 +137,14 @@ def blocked_features(spark, base_dir, spec=SPEC) -> DataFrame:
 def standardize_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Fold-wise z-scores of the twelve features with training statistics only."""
     out = validation.standardize(blocked_features(spark, base_dir), REAL_FEATURES)
-    return round_doubles(out.select(F.col("fold").cast("int"), "reading_id", "role", *REAL_FEATURES))
+    return out.select(F.col("fold").cast("int"), "reading_id", "role", *REAL_FEATURES)
 
 
 def fold_label_summary_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per fold: sizes, positives and the training part's positive weight."""
     r = read_table(spark, base_dir, "readings").select("reading_id", "device_id", "seq", "ts", "is_anomaly")
     out = validation.fold_label_summary(validation.time_series_folds(r, SPEC))
-    return round_doubles(
-        out.select("fold", "n_train", "n_train_positive", "n_validate", "n_validate_positive", "positive_weight")
-    )
+    return out.select("fold", "n_train", "n_train_positive", "n_validate", "n_validate_positive", "positive_weight")
 
 
 def _baseline(spark, base_dir):
@@ -165,19 +157,19 @@ INJECTED_COLUMNS = ["reading_id", "device_id", "pos", "sensor_vibration", "senso
 def inject_ramps_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Healthy readings with the planned ramps added and their tails labelled."""
     out = inject.inject_ramps(_baseline(spark, base_dir), read_table(spark, base_dir, "ramp_plan"), SPEC)
-    return round_doubles(out.select(*INJECTED_COLUMNS))
+    return out.select(*INJECTED_COLUMNS)
 
 
 def inject_spikes_job(spark: SparkSession, base_dir: str, seed: int = 0) -> DataFrame:
     """Healthy readings with the planned spikes added and labelled."""
     out = inject.inject_spikes(_baseline(spark, base_dir), read_table(spark, base_dir, "spike_plan"), seed, SPEC)
-    return round_doubles(out.select(*INJECTED_COLUMNS, "n_spikes"))
+    return out.select(*INJECTED_COLUMNS, "n_spikes")
 
 
 def inject_to_rate_job(spark: SparkSession, base_dir: str, seed: int = 0) -> DataFrame:
     """Healthy readings turned into labelled data at about 1% anomalies per device."""
     out = inject.inject_to_rate(_baseline(spark, base_dir), seed, SPEC)
-    return round_doubles(out.select(*INJECTED_COLUMNS))
+    return out.select(*INJECTED_COLUMNS)
 
 
 def assign_timestamps_job(spark: SparkSession, base_dir: str, start: str = "2026-06-01 00:00:00") -> DataFrame:
@@ -189,18 +181,18 @@ def assign_timestamps_job(spark: SparkSession, base_dir: str, start: str = "2026
 def add_noise_features_job(spark: SparkSession, base_dir: str, seed: int = 2) -> DataFrame:
     """Two seeded decoy columns for every distinct held-out reading."""
     r = _distinct(spark, base_dir, "holdout_readings").select("reading_id")
-    return round_doubles(feat.add_noise_features(r, seed).select("reading_id", "noise_gauss", "noise_uniform"))
+    return feat.add_noise_features(r, seed).select("reading_id", "noise_gauss", "noise_uniform")
 
 
 def readings_quality_report_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per-device data-quality counts of the delivered readings."""
-    return round_doubles(quality.readings_quality_report(read_table(spark, base_dir, "readings"), SPEC))
+    return quality.readings_quality_report(read_table(spark, base_dir, "readings"), SPEC)
 
 
 def load_model_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stored manifests with defaults applied and feature names resolved."""
     out = model_store.resolve_manifests(read_table(spark, base_dir, "model_manifests"))
-    return round_doubles(out.select("manifest_id", "model_name", "window", "threshold", "feature_index", "valid"))
+    return out.select("manifest_id", "model_name", "window", "threshold", "feature_index", "valid")
 
 
 def project_features_job(spark: SparkSession, base_dir: str, manifest_id: int | None = None) -> DataFrame:
@@ -209,5 +201,5 @@ def project_features_job(spark: SparkSession, base_dir: str, manifest_id: int |
     m = model_store.pick_manifest(manifests, manifest_id)
     spec = SPEC.with_window(m["window"])
     feats = _features(spark, base_dir, "holdout_readings", spec)
-    return round_doubles(feat.project_features(feats, list(m["selected_features"]), spec))
+    return feat.project_features(feats, list(m["selected_features"]), spec)
 

@@ -17,7 +17,6 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from signalwatch.functions.columns import round_doubles
 from signalwatch.operators import features as feat
 from signalwatch.operators import inject, metrics, model, tuning, validation
 from signalwatch.sources import models as store
@@ -56,7 +55,7 @@ def train_classifier_job(spark: SparkSession, base_dir: str, trees: int = 100) -
     held-out reading a probability."""
     fitted, _ = store.load_model(spark, stored_model(spark, base_dir, trees))
     scored = model.score(fitted, test_features(spark, base_dir))
-    return round_doubles(scored.select("reading_id", "device_id", "probability"))
+    return scored.select("reading_id", "device_id", "probability")
 
 
 def early_stopping_fit(split: DataFrame, features: list[str], params: model.TreeParams,
@@ -73,7 +72,7 @@ def train_early_stopping_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Trees chosen by validation average precision, with that best value."""
     split = validation.holdout_split(training_features(spark, base_dir), SPEC)
     fitted = early_stopping_fit(split, REAL_FEATURES, model.TreeParams(depth=4))
-    return round_doubles(fitted.select("trees", F.col("average_precision").alias("validation_average_precision")))
+    return fitted.select("trees", F.col("average_precision").alias("validation_average_precision"))
 
 
 def feature_importance(feats: DataFrame, candidates: list[str] = CANDIDATE_FEATURES,
@@ -112,12 +111,12 @@ def probe_importances(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def feature_importance_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """The fourteen candidates ranked by a probe model's percent importance."""
-    return round_doubles(probe_importances(spark, base_dir))
+    return probe_importances(spark, base_dir)
 
 
 def select_features_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Candidates kept at 1% importance or more (or the top six)."""
-    return round_doubles(model.select_features(probe_importances(spark, base_dir)))
+    return model.select_features(probe_importances(spark, base_dir))
 
 
 # --- folds and tuning ------------------------------------------------------------
@@ -130,14 +129,14 @@ def blocked_training(spark: SparkSession, base_dir: str) -> DataFrame:
 def cross_validate_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Expanding-fold validation with early stopping, depth 4, min leaf 10."""
     out = tuning.cross_validate(blocked_training(spark, base_dir), REAL_FEATURES, PROBE)
-    return round_doubles(out.select("fold", "n_train", "n_validate", "n_validate_positive",
-                                    "average_precision", "f1", "trees"))
+    return out.select("fold", "n_train", "n_validate", "n_validate_positive",
+                      "average_precision", "f1", "trees")
 
 
 def cross_validate_fixed_trees_job(spark: SparkSession, base_dir: str, trees: int = 100) -> DataFrame:
     """Expanding folds with a scaler-plus-classifier unit and exactly ``trees`` rounds."""
     out = tuning.cross_validate(blocked_training(spark, base_dir), REAL_FEATURES, PROBE, stopping=None, trees=trees)
-    return round_doubles(out.select("fold", "n_train", "n_validate", "average_precision", "f1"))
+    return out.select("fold", "n_train", "n_validate", "average_precision", "f1")
 
 
 # Tuning results are small (one row per candidate and fold) and deterministic
@@ -157,13 +156,13 @@ def tuned_folds(spark: SparkSession, base_dir: str, features: list[str] = REAL_F
 def tune_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Four tree-shape candidates on five expanding folds."""
     out = tuned_folds(spark, base_dir)
-    return round_doubles(out.select("candidate", "depth", "l2_leaf_reg", "min_leaf", "fold", "n_validate",
-                                    "average_precision", "f1", "trees"))
+    return out.select("candidate", "depth", "l2_leaf_reg", "min_leaf", "fold", "n_validate",
+                      "average_precision", "f1", "trees")
 
 
 def best_config_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """The tuned candidate with the best mean fold average precision."""
-    return round_doubles(tuning.best_config(tuned_folds(spark, base_dir)))
+    return tuning.best_config(tuned_folds(spark, base_dir))
 
 
 def cv_report_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -172,7 +171,7 @@ def cv_report_job(spark: SparkSession, base_dir: str) -> DataFrame:
     tuned = tuned_folds(spark, base_dir, model.real_only(model.selected_names(selection)) or REAL_FEATURES)
     best = tuning.best_config(tuned).first()
     folds = tuned.where(F.col("candidate") == F.lit(best["candidate"]))
-    return round_doubles(tuning.cv_report(folds))
+    return tuning.cv_report(folds)
 
 
 # --- the whole training workflow ---------------------------------------------------
@@ -279,7 +278,7 @@ def trained(spark: SparkSession, base_dir: str) -> TrainingResult:
 
 def fit_and_evaluate_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """The whole training job on ``readings``, evaluated on ``holdout_readings``."""
-    return round_doubles(trained(spark, base_dir).summary)
+    return trained(spark, base_dir).summary
 
 
 def save_model_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -325,7 +324,7 @@ def score_batch_job(spark: SparkSession, base_dir: str) -> DataFrame:
     scored = score_batch(read_table(spark, base_dir, "holdout_readings"), path)
     out = work_path(spark, "scores")
     scored.select("reading_id", "device_id", "ts", "probability", "prediction").write.parquet(out)
-    return round_doubles(spark.read.parquet(out))
+    return spark.read.parquet(out)
 
 
 def evaluate_holdout_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -335,17 +334,20 @@ def evaluate_holdout_job(spark: SparkSession, base_dir: str) -> DataFrame:
     scored = score_batch(read_table(spark, base_dir, "holdout_readings"), path)
     row = evaluation_row(scored, manifest["threshold"])
     names = [c.split()[0] for c in EVALUATION_SCHEMA.split(", ")]
-    return round_doubles(spark.createDataFrame([tuple(row[c] for c in names)], EVALUATION_SCHEMA))
+    return spark.createDataFrame([tuple(row[c] for c in names)], EVALUATION_SCHEMA)
+
+
+def score_latest(readings: DataFrame, model_dir: str, spec: SeriesSpec = SPEC) -> DataFrame:
+    """Each device's newest reading with a stored model's probability and whether it alerts."""
+    fitted, manifest = store.load_model(active_session(), model_dir)
+    scored = model.score(fitted, feat.latest_features(readings, spec.with_window(manifest["window"])))
+    alert = F.coalesce(F.col("probability") >= F.lit(float(manifest["threshold"])), F.lit(False))
+    return scored.select("device_id", "reading_id", "ts", "probability", alert.alias("alert"))
 
 
 def score_latest_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Risk board: each device's newest held-out reading, its probability and alert."""
-    path = stored_model(spark, base_dir)
-    fitted, manifest = store.load_model(spark, path)
-    latest = feat.latest_features(read_table(spark, base_dir, "holdout_readings"), SPEC.with_window(manifest["window"]))
-    scored = model.score(fitted, latest)
-    alert = F.coalesce(F.col("probability") >= F.lit(float(manifest["threshold"])), F.lit(False))
-    return round_doubles(scored.select("device_id", "reading_id", "ts", "probability", alert.alias("alert")))
+    return score_latest(read_table(spark, base_dir, "holdout_readings"), stored_model(spark, base_dir))
 
 
 def backtest_injected(baseline: DataFrame, ramps: DataFrame, spikes: DataFrame, model_dir: str,
@@ -382,4 +384,4 @@ def backtest_injected_job(spark: SparkSession, base_dir: str, seed: int = 0) ->
     out = backtest_injected(read_table(spark, base_dir, "baseline_readings"),
                             read_table(spark, base_dir, "ramp_plan"),
                             read_table(spark, base_dir, "spike_plan"), path, seed)
-    return round_doubles(out)
+    return out

@@ -98,6 +98,16 @@ def test_cv_summary_population_statistics(spark):
     assert row["f1_std"] == 0.0 and row["median_trees"] == 10.0
 
 
+def test_folds_and_tables_without_usable_rows_count_as_zero(spark):
+    df = spark.createDataFrame([(1, 1, 0.9), (1, 0, 0.1), (3, None, 0.9)], "fold int, is_anomaly int, probability double")
+    folds = {r["fold"]: r for r in metrics.fold_metrics(df).collect()}
+    assert sorted(folds) == [1, 2, 3, 4, 5]
+    assert folds[1]["f1"] == 1.0 and (folds[3]["n"], folds[3]["f1"], folds[3]["average_precision"]) == (0, 0.0, None)
+    assert metrics.cv_summary(metrics.fold_metrics(df)).first()["f1_mean"] == pytest.approx(0.2)
+    none = metrics.average_precision(df.where("fold = 3")).first()
+    assert (none["n"], none["n_positive"], none["average_precision"]) == (0, 0, None)
+
+
 def test_latency_summary_linear_percentiles(spark):
     df = spark.createDataFrame([(1, v) for v in [1.0, 2.0, 3.0, 10.0]] + [(2, None)],
                                "run_id long, latency_ms double")
