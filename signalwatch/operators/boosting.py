@@ -10,7 +10,9 @@ distributed fit on all rows. Beyond MLlib, leaves can have an L2 penalty.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import count, islice
 
 import numpy as np
 
@@ -61,22 +63,41 @@ def split_points(values: np.ndarray, max_bins: int) -> np.ndarray:
     return (distinct[1:] + distinct[:-1]) / 2
 
 
-def boosting_rounds(x: np.ndarray, positive: np.ndarray, valid_x: np.ndarray, valid_positive: np.ndarray, depth: int,
-                    l2: float, min_leaf: int, rate: float, max_trees: int, max_bins: int = 254):
-    """Add trees to a class-weighted fit and yield a ``Round`` after each."""
-    splits = [split_points(column, max_bins) for column in x.T]
+@dataclass(frozen=True)
+class Tree:
+    """For each level, the feature and the bin that each node splits at; then what each leaf adds to the margin."""
+
+    levels: tuple[tuple[np.ndarray, np.ndarray], ...]
+    step: np.ndarray
+
+    def margins(self, bins: np.ndarray) -> np.ndarray:
+        """What the tree adds to the margin of each binned row."""
+        node, row = np.zeros(len(bins), np.int64), np.arange(len(bins))
+        for feature, cut in self.levels:
+            node = 2 * node + (bins[row, feature[node]] > cut[node])
+        return self.step[node]
+
+
+def binned(x: np.ndarray, splits: list[np.ndarray]) -> np.ndarray:
+    """The bin of each value between its feature's split points."""
+    return np.stack([np.searchsorted(s, column, "left") for s, column in zip(splits, x.T)], axis=1)
+
+
+def grow(bins: np.ndarray, positive: np.ndarray, splits: list[np.ndarray], depth: int, l2: float, min_leaf: int,
+         rate: float, grown: list[Tree] = ()) -> Iterator[Tree]:
+    """The trees of a class-weighted fit that follow the ones already ``grown``, without end."""
     width = max(map(len, splits), default=0) + 1
-    binned = lambda rows: np.stack([np.searchsorted(s, column, "left") for s, column in zip(splits, rows.T)], axis=1)
-    bins, valid_bins = binned(x), binned(valid_x)
     n, n_features = bins.shape
     weight = np.where(positive, (n - positive.sum()) / max(positive.sum(), 1), 1.0)
     cells = (bins + np.arange(n_features) * width).ravel()
     sign = np.where(positive, 1.0, -1.0)
-    margin, valid_margin = np.zeros(n), np.zeros(len(valid_bins))
+    margin = np.zeros(n)
+    for tree in grown:
+        margin += tree.margins(bins)
     allowed = np.arange(width)[None, :] < np.array([len(s) for s in splits])[:, None]
-    for trees in range(1, max_trees + 1):
+    for trees in count(len(grown) + 1):
         target = sign if trees == 1 else 4 * sign / (1 + np.exp(np.clip(2 * sign * margin, -500, 500)))
-        node, valid_node = np.zeros(n, np.int64), np.zeros(len(valid_bins), np.int64)
+        node, levels = np.zeros(n, np.int64), []
         for level in range(depth):
             nodes = 1 << level
             at = np.repeat(node * n_features * width, n_features) + cells
@@ -93,9 +114,19 @@ def boosting_rounds(x: np.ndarray, positive: np.ndarray, valid_x: np.ndarray, va
             splitting = gain[np.arange(nodes), choice] > 1e-12 * np.maximum(totals[0][:, 0, 0], 1)
             feature, cut = choice // width, np.where(splitting, choice % width, width)
             node = 2 * node + (bins[np.arange(n), feature[node]] > cut[node])
-            valid_node = 2 * valid_node + (valid_bins[np.arange(len(valid_bins)), feature[valid_node]] > cut[valid_node])
+            levels.append((feature, cut))
         leaf = np.bincount(node, weight * target, 1 << depth) / np.maximum(np.bincount(node, weight, 1 << depth) + l2, 1e-300)
         step = leaf * (1.0 if trees == 1 else rate)
         margin += step[node]
-        valid_margin += step[valid_node]
+        yield Tree(tuple(levels), step)
+
+
+def boosting_rounds(x: np.ndarray, positive: np.ndarray, valid_x: np.ndarray, valid_positive: np.ndarray, depth: int,
+                    l2: float, min_leaf: int, rate: float, max_trees: int, max_bins: int = 254) -> Iterator[Round]:
+    """Add trees to a class-weighted fit and yield a ``Round`` after each."""
+    splits = [split_points(column, max_bins) for column in x.T]
+    valid_bins, valid_margin = binned(valid_x, splits), np.zeros(len(valid_x))
+    fit = grow(binned(x, splits), positive, splits, depth, l2, min_leaf, rate)
+    for trees, tree in enumerate(islice(fit, max_trees), 1):
+        valid_margin += tree.margins(valid_bins)
         yield Round(trees, average_precision(valid_positive, valid_margin), f1_score(valid_positive, valid_margin >= 0))

@@ -4,17 +4,22 @@ A model is a ``PipelineModel`` of a ``VectorAssembler`` over the selected
 feature columns and a ``GBTClassificationModel`` (logistic loss).  Rows are
 weighted so that all positives together weigh as much as all negatives.
 
-Early stopping finds the number of trees on bounded tables with
-:mod:`signalwatch.operators.boosting`, one task per fit; the distributed fit
-on all rows then uses that number.
+Early stopping finds the number of trees with
+:mod:`signalwatch.operators.boosting`, one task per fit on a bounded number of
+training rows, measured on all validation rows; the distributed fit on all rows
+then uses that number.
 """
 
 from __future__ import annotations
 
+import pickle
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from itertools import islice
 
 import numpy as np
 import pandas as pd
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
@@ -22,7 +27,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from signalwatch.operators import boosting
+from signalwatch.operators import boosting, metrics
 from signalwatch.sources.tables import active_session
 from signalwatch.spec import REAL_FEATURES
 
@@ -147,13 +152,17 @@ def feature_importance(model: PipelineModel, candidates: list[str] | None = None
 
 # --- early stopping ------------------------------------------------------------
 
-#: Labelled rows that one early-stopped fit uses at most; larger parts are sampled by hashed reading.
+#: Training rows that one early-stopped fit uses at most; larger parts are sampled by hashed reading.
+#: Folds with more rows than this are validated outside the fit's task, always on all their validation rows.
 MAX_FIT_ROWS = 400_000
+#: Trees that a fit of a large fold adds between two passes over the validation rows.
+TREES_PER_PASS = 60
 
 FIT_SCHEMA = (
     "candidate int, fold int, n_train bigint, n_validate bigint, n_validate_positive bigint, "
     "average_precision double, f1 double, trees int"
 )
+ROUND_SCHEMA = "candidate int, fold int, average_precision double, f1 double, trees int"
 
 
 def stopped_fits(folds: DataFrame, features: list[str], candidates: list[TreeParams], max_trees: int = 1000,
@@ -164,8 +173,9 @@ def stopped_fits(folds: DataFrame, features: list[str], candidates: list[TreePar
     features; rows missing any of them are left out. A fit stops once
     ``patience`` rounds pass without a new best average precision (ties keep
     the earliest round); with None it adds exactly ``max_trees`` trees. Every
-    (candidate, fold) is one task over at most about ``max_rows`` rows; the row
-    counts reported are those of the whole fold.
+    (candidate, fold) is fitted in one task on at most about ``max_rows``
+    training rows; all validation rows of the fold decide when it stops and
+    give its metrics.
     """
     spark = folds.sparkSession
     rows = usable_rows(folds, features, label).select(
@@ -176,30 +186,21 @@ def stopped_fits(folds: DataFrame, features: list[str], candidates: list[TreePar
         F.count_if(~F.col("_valid")).alias("n_train"), F.count_if("_valid").alias("n_validate"),
         F.count_if(F.col("_valid") & F.col("_positive")).alias("n_validate_positive"),
     ).toPandas()
-    totals = {int(r.fold): int(r.n_train + r.n_validate) for r in counts.itertuples()}
-    large = [(fold, max_rows / n) for fold, n in totals.items() if n > max_rows]
-    if large:
-        share = F.pmod(F.xxhash64(*features), F.lit(1_000_000)) / 1e6
-        kept = F.lit(True)
-        for fold, part in large:
-            kept = kept & ((F.col("fold") != fold) | (share < part))
-        rows = rows.where(kept)
+    large = {int(r.fold): int(r.n_train) for r in counts.itertuples() if r.n_train + r.n_validate > max_rows}
 
     def fit(key: tuple, part: pd.DataFrame) -> pd.DataFrame:
-        params, valid = candidates[int(key[0]) - 1], part["_valid"].to_numpy(bool)
-        # Shuffles deliver rows in any order; sorted rows make sums, and so the fit, repeatable.
-        x = part[features].to_numpy(np.float64)
-        order = np.lexsort((part["_positive"].to_numpy(bool), *x.T))
-        x, positive, valid = x[order], part["_positive"].to_numpy(bool)[order], valid[order]
+        params, (x, positive, valid) = candidates[int(key[0]) - 1], _sorted_rows(part, features)
         rounds = boosting.boosting_rounds(x[~valid], positive[~valid], x[valid], positive[valid], params.depth,
                                           params.l2_leaf_reg, params.min_leaf, params.step_size, max_trees, params.max_bins)
         best = boosting.best_round(rounds, patience) if (~valid).any() else boosting.Round(1, None, 0.0)
         return pd.DataFrame({"candidate": [int(key[0])], "fold": [int(key[1])], "average_precision": [best.average_precision],
                              "f1": [best.f1], "trees": [best.trees]}).astype({"average_precision": "float64"})
 
-    tasks = rows.withColumn("candidate", F.explode(F.array(*[F.lit(i + 1) for i in range(len(candidates))])))
-    found = tasks.groupBy("candidate", "fold").applyInPandas(
-        fit, "candidate int, fold int, average_precision double, f1 double, trees int")
+    found = _per_candidate(rows.where(~F.col("fold").isin(list(large))), range(1, len(candidates) + 1)).groupBy(
+        "candidate", "fold").applyInPandas(fit, ROUND_SCHEMA)
+    if large:
+        best = _large_fits(rows, features, candidates, large, max_trees, patience, max_rows)
+        found = found.unionByName(spark.createDataFrame(best, ROUND_SCHEMA))
     sizes = spark.createDataFrame(
         [(int(r.fold), int(r.n_train), int(r.n_validate), int(r.n_validate_positive)) for r in counts.itertuples()],
         "fold int, n_train bigint, n_validate bigint, n_validate_positive bigint")
@@ -207,6 +208,91 @@ def stopped_fits(folds: DataFrame, features: list[str], candidates: list[TreePar
     return found.join(F.broadcast(sizes), "fold").select(*names)
 
 
+def _per_candidate(rows: DataFrame, candidates) -> DataFrame:
+    return rows.withColumn("candidate", F.explode(F.array(*[F.lit(i) for i in candidates])))
+
+
+def _sorted_rows(part: pd.DataFrame, features: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Features, label and validation flag. Shuffles deliver rows in any order; sorted rows make sums, and so the fit, repeatable."""
+    x, positive = part[features].to_numpy(np.float64), part["_positive"].to_numpy(bool)
+    order = np.lexsort((positive, *x.T))
+    return x[order], positive[order], part["_valid"].to_numpy(bool)[order]
+
+
+def _large_fits(rows: DataFrame, features: list[str], candidates: list[TreeParams], n_train: dict[int, int],
+                max_trees: int, patience: int | None, max_rows: int) -> list[tuple]:
+    """Best rounds of folds too large for one task, as rows of ``ROUND_SCHEMA``.
+
+    Tasks add some trees to each fit; then every validation row is scored after each
+    of them where it lies, and the fits that may still improve go on.
+    """
+    share = F.pmod(F.xxhash64(*features), F.lit(1_000_000)) / 1e6
+    kept = F.lit(False)
+    for fold, n in n_train.items():
+        kept = kept | ((F.col("fold") == fold) & (F.col("_valid") | (share < max_rows / max(n, 1))))
+    rows = rows.where(kept).persist(StorageLevel.MEMORY_AND_DISK)
+    train, valid = rows.where(~F.col("_valid")), rows.where("_valid")
+    fits: dict[tuple[int, int], tuple[list, list]] = {}
+    curves = {(c, fold): [] for c in range(1, len(candidates) + 1) for fold in n_train}
+    going = {key for key in curves if n_train[key[1]]}
+
+    def add_trees(key: tuple, part: pd.DataFrame) -> pd.DataFrame:
+        key = int(key[0]), int(key[1])
+        params, (x, positive, _) = candidates[key[0] - 1], _sorted_rows(part, features)
+        splits, grown = fits.get(key) or ([boosting.split_points(column, params.max_bins) for column in x.T], [])
+        more = boosting.grow(boosting.binned(x, splits), positive, splits, params.depth, params.l2_leaf_reg,
+                             params.min_leaf, params.step_size, grown)
+        new = list(islice(more, min(TREES_PER_PASS, max_trees - len(grown))))
+        return pd.DataFrame({"candidate": [key[0]], "fold": [key[1]], "fit": [pickle.dumps((splits, grown + new))]})
+
+    try:
+        while going:
+            chosen = F.struct("candidate", "fold").isin([F.struct(F.lit(c), F.lit(fold)) for c, fold in sorted(going)])
+            tasks = _per_candidate(train, range(1, len(candidates) + 1)).where(chosen)
+            added = tasks.groupBy("candidate", "fold").applyInPandas(add_trees, "candidate int, fold int, fit binary").collect()
+            fits = fits | {(r["candidate"], r["fold"]): pickle.loads(r["fit"]) for r in added}
+            scored = _round_scores(valid, features, {key: (*fits[key], len(curves[key])) for key in going})
+            by = ["candidate", "fold", "trees"]
+            measured = {tuple(r[c] for c in by): r["average_precision"] for r in metrics.average_precision(scored, by, "_label", "margin").collect()}
+            for key in list(going):
+                for trees in range(len(curves[key]) + 1, len(fits[key][1]) + 1):
+                    value = measured.get((*key, trees))
+                    # Partial sums arrive in any order, which must not decide between equal rounds.
+                    curves[key].append(boosting.Round(trees, None if value is None else round(value, 12), 0.0))
+                ended = patience is not None and len(curves[key]) - boosting.best_round(curves[key], patience).trees >= patience
+                if ended or len(curves[key]) >= max_trees:
+                    going.remove(key)
+        best = {key: boosting.best_round(curve, patience) for key, curve in curves.items() if curve}
+        final = _round_scores(valid, features, {key: (fits[key][0], fits[key][1][:b.trees], b.trees - 1) for key, b in best.items()})
+        f1 = {(r["candidate"], r["fold"]): r["f1"] for r in metrics.confusion(final, ["candidate", "fold"], "_label", "margin", 0.0).collect()}
+    finally:
+        rows.unpersist()
+    none = boosting.Round(1, None, 0.0)
+    return [(*key, best.get(key, none).average_precision, f1.get(key, 0.0), best.get(key, none).trees) for key in curves]
+
+
+def _round_scores(valid: DataFrame, features: list[str], fits: dict[tuple[int, int], tuple[list, list, int]]) -> DataFrame:
+    """``candidate, fold, trees, _label, margin`` of every validation row after each tree of its fold's fits.
+
+    ``fits`` gives split points, trees, and how many of the first trees to leave out of the result."""
+    sent = valid.sparkSession.sparkContext.broadcast(fits)
+
+    def score_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for (candidate, fold), (splits, trees, skipped) in sent.value.items():
+                part = batch[batch["fold"] == fold]
+                if not len(part):
+                    continue
+                bins, margin = boosting.binned(part[features].to_numpy(np.float64), splits), np.zeros(len(part))
+                label = part["_positive"].to_numpy(bool).astype(np.int32)
+                for number, tree in enumerate(trees, 1):
+                    margin = margin + tree.margins(bins)
+                    if number > skipped:
+                        yield pd.DataFrame({"candidate": candidate, "fold": fold, "trees": number, "_label": label, "margin": margin})
+
+    return valid.mapInPandas(score_rows, "candidate int, fold int, trees int, _label int, margin double")
+
+
 def select_features(importances: DataFrame, min_importance: float = 1.0, fallback: int = 6) -> DataFrame:
     """Rank candidates by importance (ties by lower ordinal); keep those at or
     above ``min_importance``, or the ``fallback`` best when none qualifies."""

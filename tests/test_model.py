@@ -87,6 +87,15 @@ def test_fold_without_positives_has_no_average_precision(coarse):
     assert got["average_precision"] is None and got["trees"] == 1 and got["n_validate_positive"] == 0
 
 
+def test_all_validation_rows_count_in_large_folds(coarse):
+    candidates = [model.TreeParams(depth=2), model.TreeParams(depth=3, l2_leaf_reg=20.0)]
+    whole, large = (model.stopped_fits(coarse, FEATS, candidates, 150, 30, max_rows).orderBy("candidate").collect() for max_rows in (10_000, 2_400))
+    for expected, got in zip(whole, large, strict=True):
+        assert got["trees"] == expected["trees"] and got["n_validate"] == 600
+        assert got["average_precision"] == pytest.approx(expected["average_precision"], abs=1e-9)
+        assert got["f1"] == pytest.approx(expected["f1"], abs=1e-9)
+
+
 def test_importance_sums_to_100_and_selection(spark, data):
     train = model.training_rows(data.where("role = 'train'"), FEATS)
     fitted = model.fit_trees(train, FEATS, model.TreeParams(depth=3), 5)
