@@ -96,6 +96,18 @@ def test_all_validation_rows_count_in_large_folds(coarse):
         assert got["f1"] == pytest.approx(expected["f1"], abs=1e-9)
 
 
+def test_fixed_tree_folds_use_the_distributed_learner_on_all_rows(data):
+    blocked = data.withColumn("block", (F.col("reading_id") / 1000).cast("int"))
+    params = model.TreeParams(depth=2, l2_leaf_reg=50.0)
+    found = tuning.cross_validate(blocked, FEATS, params, stopping=None, trees=6, k=2, scale=False).orderBy("fold").collect()
+    assert [(r["fold"], r["n_train"], r["n_validate"], r["trees"]) for r in found] == [(1, 1000, 1000, 6), (2, 2000, 1000, 6)]
+    for r in found:
+        train, valid = blocked.where(F.col("block") < r["fold"]), blocked.where(F.col("block") == r["fold"])
+        scored = model.score(model.fit_trees(model.training_rows(train, FEATS), FEATS, params, 6), valid)
+        assert r["average_precision"] == pytest.approx(metrics.average_precision(scored).first()["average_precision"], abs=1e-6)
+        assert r["f1"] == pytest.approx(metrics.confusion(scored).first()["f1"], abs=1e-6)
+
+
 def test_importance_sums_to_100_and_selection(spark, data):
     train = model.training_rows(data.where("role = 'train'"), FEATS)
     fitted = model.fit_trees(train, FEATS, model.TreeParams(depth=3), 5)
