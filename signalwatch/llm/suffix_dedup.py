@@ -6,7 +6,11 @@ places, so suffixes are put into buckets by anchor and only suffixes of one
 bucket are ever compared. Buckets whose anchor occurs once are dropped during
 the scan, by a bitmap of fixed size.
 
-Tasks sort a bounded block of buckets at a time. As a bucket's equal strings lie
+Buckets with more text than a block are compared string by string instead: each
+string is hashed, and the hashes, not the bucket, decide which task counts it. So
+a passage that many documents surround with different text is spread over tasks.
+
+Tasks sort a bounded block of the other buckets at a time. As a bucket's equal strings lie
 at equal distances from its anchor, every sixteenth byte from there is a
 difference cover of them: the ranks of the text at these sample positions are
 computed first, by doubling, and then settle long ties between suffixes, which
@@ -29,7 +33,7 @@ ANCHOR = 32
 COVER = 16
 #: Strings of one text that are searched for anchors at a time.
 PIECE = 1 << 19
-#: Bytes of text whose buckets are sorted at a time.
+#: Bytes of text whose buckets are sorted at a time; no bucket that is sorted has more.
 BLOCK = 1 << 20
 BITS = 27
 
@@ -146,6 +150,45 @@ def _sort_blocks(length: int):
     return run
 
 
+def _string_hashes(length: int):
+    """``digest, start, copies, string``: the hash of every string of each slice."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, len(batch), 256):
+                digests, starts, copies, strings = [], [], [], []
+                for row in batch.slice(at, 256).to_pylist():
+                    part, n = row["slice"], row["starts"]
+                    digests += [row["digest"]] * n
+                    starts += range(n)
+                    copies += [row["copies"]] * n
+                    strings += [xxhash.xxh3_128_digest(part[i:i + length]) for i in range(n)]
+                yield pa.RecordBatch.from_arrays([pa.array(digests, pa.binary()), pa.array(starts, pa.int32()), pa.array(copies, pa.int64()),
+                                                  pa.array(strings, pa.binary())], ["digest", "start", "copies", "string"])
+
+    return run
+
+
+def _start_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each slice's repeated starts as runs."""
+    for batch in batches:
+        runs = []
+        for starts in batch["starts"].to_pylist():
+            flags = np.zeros(max(starts) + 1, bool)
+            flags[starts] = True
+            runs.append(_runs(flags))
+        yield pa.RecordBatch.from_arrays([batch["digest"], pa.array(runs, pa.list_(pa.int32()))], ["digest", "runs"])
+
+
+def _hashed_runs(distinct: DataFrame, length: int) -> DataFrame:
+    """``digest, runs`` of distinct slices, from the hashes of their strings."""
+    kinds = "digest binary, start int, copies bigint, string binary"
+    strings = distinct.select("digest", "starts", "copies", "slice").mapInArrow(_string_hashes(length), kinds)
+    repeated = strings.groupBy("string").agg(F.sum("copies").alias("n")).where("n > 1").select("string")
+    starts = strings.join(repeated, "string", "left_semi").groupBy("digest").agg(F.collect_list("start").alias("starts"))
+    return starts.mapInArrow(_start_runs, "digest binary, runs array<int>")
+
+
 def repeated_spans(documents: DataFrame, length: int = 400) -> DataFrame:
     """``doc_id, spans``: begin and end of every repeated string's bytes, as pairs one after the other.
 
@@ -186,12 +229,24 @@ def repeated_spans(documents: DataFrame, length: int = 400) -> DataFrame:
     found = documents.select("doc_id", text_function("text", lambda: slices, kinds).alias("s")).select("doc_id", F.explode(F.arrays_zip(*[f"s.{k}" for k in kinds])).alias("e"))
     found.select("doc_id", "e.*").write.parquet(path)
     occurrences = spark.read.parquet(path)
-    distinct = occurrences.groupBy("digest").agg(
-        F.first("bucket").alias("bucket"), F.first("before").alias("before"), F.first("starts").alias("starts"),
-        F.count("*").alias("copies"), F.max("slice").alias("slice"),
-    )
-    ordered = distinct.repartition("bucket").sortWithinPartitions("bucket")
+
+    def above_block(slices: DataFrame) -> DataFrame:
+        return slices.groupBy("bucket").agg(F.sum(F.col("starts") + length - 1).alias("size")).where(F.col("size") > BLOCK).select("bucket")
+
+    # Copies of a slice are merged before the sort, so only different ones make a bucket large.
+    different = occurrences.join(F.broadcast(above_block(occurrences)), "bucket", "left_semi").select("bucket", "digest", "starts").distinct()
+    large = above_block(different).checkpoint()
+
+    def distinct(side: str) -> DataFrame:
+        return occurrences.join(F.broadcast(large), "bucket", side).groupBy("digest").agg(
+            F.first("bucket").alias("bucket"), F.first("before").alias("before"), F.first("starts").alias("starts"),
+            F.count("*").alias("copies"), F.max("slice").alias("slice"),
+        )
+
+    ordered = distinct("left_anti").repartition("bucket").sortWithinPartitions("bucket")
     runs = ordered.mapInArrow(_sort_blocks(length), "digest binary, runs array<int>")
+    if not large.isEmpty():
+        runs = runs.unionByName(_hashed_runs(distinct("left_semi"), length))
     spans = F.transform("runs", lambda x, i: F.col("first") + x + F.when(i % 2 == 1, length - 1).otherwise(0))
     return occurrences.select("doc_id", "digest", "first").join(runs, "digest").groupBy("doc_id").agg(F.flatten(F.collect_list(spans)).alias("spans"))
 

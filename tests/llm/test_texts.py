@@ -91,6 +91,34 @@ def test_repeated_strings_are_cut_to_the_byte(documents, odd_texts, length):
     assert found == {i: e for (i, _), e in zip(rows, spans_by_brute_force([t for _, t in rows], length))}
 
 
+def test_large_buckets_are_never_sorted_whole(spark, monkeypatch):
+    # Texts made up for the test: one passage, too short to be repeated itself, or just long enough, amid different words.
+    passage = prose(50, 90)
+    texts = [prose(100 + i) + passage[:390 + 10 * (i % 5)] + prose(300 + i) for i in range(60)]
+    monkeypatch.setattr(suffix_dedup, "BLOCK", 10_000)
+    too_large, sort_blocks = spark.sparkContext.accumulator(0), suffix_dedup._sort_blocks
+
+    def watched(length):
+        run = sort_blocks(length)
+
+        def counted(batches):
+            batches, sizes = list(batches), {}
+            for batch in batches:
+                for row in batch.to_pylist():
+                    sizes[row["bucket"]] = sizes.get(row["bucket"], 0) + len(row["slice"])
+            too_large.add(sum(size > 10_000 for size in sizes.values()))
+            yield from run(iter(batches))
+
+        return counted
+
+    monkeypatch.setattr(suffix_dedup, "_sort_blocks", watched)
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    spans = suffix_dedup.repeated_spans(rows, 400)
+    cut = rows.join(spans, "doc_id", "left").select("doc_id", suffix_dedup.cut("text", "spans").alias("c")).collect()
+    assert {r["doc_id"]: (bytes(r["c"]["kept"]), r["c"]["n_spans"]) for r in cut} == dict(enumerate(spans_by_brute_force(texts, 400)))
+    assert too_large.value == 0
+
+
 def test_cut_keeps_whole_characters(spark):
     rows = spark.createDataFrame([("aéb", [2, 4]), ("aéb", [1, 2]), ("aéb", None)], "text string, spans array<int>")
     kept = rows.select(suffix_dedup.cut("text", "spans", whole_characters=True)["kept"].cast("string").alias("k"))
