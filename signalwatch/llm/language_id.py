@@ -104,7 +104,7 @@ def fit_language_model(documents: DataFrame, per_language: int = 1000, rejected:
 
     At most ``per_language`` documents of each language are used, chosen by
     hashed id; every fifth of them calibrates. ``rejected`` is the share of
-    rightly labelled documents that the bound for rejection may cost, and the
+    documents predicted as labelled that the bound for rejection may cost, and the
     bound never exceeds 0.5. Without labelled rows every text is ``und``.
     """
     known = documents.where(F.col("lang").isNotNull())
@@ -134,7 +134,10 @@ def fit_language_model(documents: DataFrame, per_language: int = 1000, rejected:
     logits, at = np.array(logits), (np.arange(len(truth)), np.array(truth))
     losses = {t: -np.log(probabilities(logits / t)[at] + 1e-12).mean() for t in np.geomspace(1, 20, 31)}
     temperature = float(min(losses, key=losses.get))
-    least = float(min(0.5, np.quantile(probabilities(logits / temperature)[at], rejected)))
+    shares = probabilities(logits / temperature)
+    # A wrong label has next to no probability and would let every text pass.
+    right = shares.argmax(axis=1) == at[1]
+    least = float(min(0.5, np.quantile(shares[at][right], rejected))) if right.any() else 0.5
     return LanguageModel(tuple(languages.tolist()), table.astype(np.float32), temperature, least)
 
 

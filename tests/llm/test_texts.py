@@ -186,6 +186,17 @@ def test_language_of_held_out_texts(spark, no_documents):
     assert untrained.predict(b"text")[0] == "und"
 
 
+def test_wrong_labels_do_not_let_foreign_text_pass(spark):
+    # Words and labels made up for the test; every fiftieth label is wrong on purpose.
+    letters = {"aa": "the of and ing tion", "bb": "der sch ung ein keit", "cc": "oux elle que ent eau"}
+    names = list(letters)
+    rows = [(i, " ".join(random.Random(i).choices(letters[names[i % 3]].split(), k=30)), names[(i + (i % 50 == 0)) % 3]) for i in range(600)]
+    model = language_id.fit_language_model(spark.createDataFrame(rows, "doc_id bigint, text string, lang string"))
+    assert model.least_score > 0.4
+    assert not model.predict("жщю ъыь эжщ".encode())[2]
+    assert sum(model.predict(text.encode())[2] for _, text, _ in rows) > 590
+
+
 def test_toxic_texts_are_learned_from_positives_and_unlabelled_text(spark, no_documents):
     # Insults made up for the test: one stem with changing endings.
     make = lambda i, toxic: prose(i, 40) + (f" zorg{WORDS[i % 9]}" if toxic else "")
