@@ -11,6 +11,7 @@ import tiktoken
 import xxhash
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from signalwatch.llm import bpe, decontamination, language_id, quality, sampling, simhash, suffix_dedup, toxicity
 
 WORDS = [a + b for a in ("ka", "lo", "mi", "ne", "ru", "sta", "vo") for b in ("ren", "dal", "tis", "mo", "per", "gan")]
@@ -197,6 +198,15 @@ def test_wrong_labels_do_not_let_foreign_text_pass(spark):
     assert sum(model.predict(text.encode())[2] for _, text, _ in rows) > 590
 
 
+def test_repeated_and_unnamed_rows_in_the_pipeline(spark):
+    text, other = prose(60, 150), prose(61, 150)
+    rows = [(1, text, "aa"), (1, text, "aa"), (2, other, "aa"), (None, prose(62, 150), "aa")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string").withColumn("n_chars", F.length("text"))
+    kept = corpus_pipeline.keep_one_of_near_copies(spark, docs, "")
+    found = corpus_pipeline.remove_repeated_text(spark, kept, "").orderBy("doc_id").collect()
+    assert [(r["doc_id"], r["text"]) for r in found] == [(1, text), (2, other)]
+
+
 def test_toxic_texts_are_learned_from_positives_and_unlabelled_text(spark, no_documents):
     # Insults made up for the test: one stem with changing endings.
     make = lambda i, toxic: prose(i, 40) + (f" zorg{WORDS[i % 9]}" if toxic else "")
