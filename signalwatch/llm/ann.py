@@ -79,8 +79,11 @@ def fit_hasher(sample: np.ndarray, k: int, recall: float, rounds: int = 40, seed
 def within(codes: np.ndarray, queries: np.ndarray, radius: int) -> tuple[np.ndarray, np.ndarray]:
     """Row numbers of all (query, code) pairs that differ in at most ``radius`` bits."""
     found = np.zeros((len(queries), len(codes)), bool)
-    width, reach = codes.shape[1] // SUBSTRINGS or 1, radius // SUBSTRINGS
-    for at in range(0, codes.shape[1], width):
+    width = codes.shape[1] // SUBSTRINGS or 1
+    places = range(0, codes.shape[1], width)
+    # Short vectors have codes of fewer substrings, which must each be probed further.
+    reach = radius // max(len(places), 1)
+    for at in places:
         keys, bucket = np.unique(codes[:, at:at + width], axis=0, return_inverse=True)
         near = np.bitwise_count(queries[:, None, at:at + width] ^ keys[None]).sum(axis=2) <= reach
         found |= near[:, bucket.ravel()]

@@ -77,6 +77,15 @@ def test_nearest_neighbours_reach_the_recall(spark):
     assert set(found) == set(range(0, 1500, 50))
 
 
+@pytest.mark.parametrize("size", [2, 6, 8, 16])
+def test_every_code_within_the_radius_is_found(size):
+    codes = np.random.default_rng(size).integers(0, 256, (400, size), np.uint8)
+    radius = 3 * size
+    query, row = ann.within(codes, codes[:50], radius)
+    distance = np.bitwise_count(codes[:50, None] ^ codes[None]).sum(axis=2)
+    assert set(zip(query.tolist(), row.tolist())) == set(zip(*(x.tolist() for x in np.nonzero(distance <= radius))))
+
+
 def test_few_or_no_vectors(spark):
     table = spark.createDataFrame([(0, [1.0, 0.0]), (1, [0.0, 1.0]), (2, [1.0, 1.0])], "vec_id bigint, embedding array<double>")
     found = ann.nearest(table, F.col("vec_id") == 0, k=5).orderBy("rank").collect()
