@@ -19,7 +19,10 @@ from signalwatch.llm.arrow import decode, text_function
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
 #: Elements whose content isn't markup.
 RAW = set("script style title textarea noframes iframe xmp".split())
-INVISIBLE = set("head script style title template noscript noframes iframe datalist audio video canvas object svg math".split())
+INVISIBLE = set("head script style title template noscript noframes iframe datalist audio video canvas object".split())
+#: Diagrams and formulas, and the parts of them that aren't drawn where they stand.
+DRAWINGS = {"svg", "math"}
+UNDRAWN = set("defs desc metadata symbol clippath mask marker pattern annotation annotation-xml".split())
 #: Blocks set off by a blank line, and those that only start a new line.
 SPACED = set("p h1 h2 h3 h4 h5 h6 ul ol menu dl table pre blockquote figure hr".split())
 BLOCKS = SPACED | set(
@@ -109,6 +112,11 @@ def parse(page: str) -> Element:
         if match[3].strip(" /\n"):
             element.attributes = {a[1].lower(): unescape(a[2] or a[3] or a[4] or "") for a in ATTRIBUTE.finditer(match[3])}
         stack[-1].children.append(element)
+        if (tag in UNDRAWN or match[3].endswith("/")) and (tag in DRAWINGS or any(e.tag in DRAWINGS for e in stack)):
+            if tag in UNDRAWN:
+                element.attributes["hidden"] = ""
+            if match[3].endswith("/"):
+                continue
         if tag in RAW:
             close = re.compile(rf"</{tag}[\s/>]", re.I).search(page, at)
             stop = close.start() if close else len(page)
@@ -186,7 +194,7 @@ def render(element: Element, out: Lines) -> None:
             indent = " " * len(mark)
             lines = [(indent if i else mark if child.tag == "li" else indent) + line if line else "" for i, line in enumerate(own.lines)]
             out.insert(lines, child.tag == "blockquote")
-        elif child.tag in BLOCKS:
+        elif child.tag in BLOCKS or child.tag == "text":  # each label of a diagram has a place of its own
             spaced = child.tag in SPACED and element.tag != "li"
             out.block(spaced)
             render(child, out)

@@ -27,6 +27,8 @@ from signalwatch.sources.tables import work_path
     ("<pre>  a\n   b</pre>", "  a\n   b"),
     ("<a title='x>y'>link</a> < not a tag", "link < not a tag"),
     ("<div>" * 5000 + "deep", "deep"),
+    ("so <math><mi>x</mi><mo>=</mo><mn>2</mn><annotation>x=2</annotation></math> holds", "so x=2 holds"),
+    ("<svg><title>t</title><defs><text>no</text></defs><path d='M0 0'/><defs/><text>Pump</text><text>Valve</text></svg>end", "Pump\nValve\nend"),
 ])
 def test_visible_text(page, text):
     assert page_text(page) == text
