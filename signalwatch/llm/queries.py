@@ -6,11 +6,13 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from signalwatch.llm import ann, bpe, decontamination, html_text, language_id, quality, simhash, suffix_dedup, toxicity, warc
+from signalwatch.llm import alignment, ann, bpe, decontamination, html_text, language_id, quality, simhash, suffix_dedup, token_files, toxicity, warc
 from signalwatch.llm.sampling import in_fold
 from signalwatch.sources.tables import read_table, work_path
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
+TOKENIZER_FILE = "byte_bpe_50k.json"
+PIECE_FILE = "piece_bpe_32k.model"
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
@@ -87,3 +89,21 @@ def repeated_text_removed(spark: SparkSession, folder: str) -> DataFrame:
 def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Which documents hold at least 80% of a benchmark item's five-word shingles?"""
     return decontamination.contained_items(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def stored_tokens(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Write every document's tokens to binary files, and list where each one lies in them."""
+    path = work_path(spark, "tokens")
+    tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    token_files.write_token_files(read_table(spark, folder, "documents"), path, tokenizer)
+    return token_files.read_token_files(spark, path).select("doc_id", "start", "n_tokens", F.crc32("tokens").alias("ids_crc32"))
+
+
+def aligned_tokens(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How do the tokens of two tokenizers match in every document, and how usual are their links?"""
+    tokenizers = [os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name) for name in (TOKENIZER_FILE, PIECE_FILE)]
+    rows = read_table(spark, folder, "documents").select("doc_id", alignment.align_tokens("text", *tokenizers).alias("t")).select("doc_id", "t.*")
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    digests = rows.select("doc_id", "n_a", "n_b", "n_groups", digest.alias("groups_sha256"), "links")
+    counted = alignment.link_counts(digests, alignment.link_type(*tokenizers))
+    return counted.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
