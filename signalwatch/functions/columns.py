@@ -36,6 +36,16 @@ def ts_micros(c) -> Column:
     return days * F.lit(86_400_000_000) + secs * F.lit(1_000_000) + micros
 
 
+def place_in(cuts, value) -> Column:
+    """How many elements of an ascending array (of fewer than 2048) are at most ``value``, by
+    binary search; 0 for a NULL array."""
+    steps = F.array(*[F.lit(1 << i) for i in reversed(range(11))])
+    cuts, value = col_of(cuts), col_of(value)
+    return F.aggregate(
+        steps, F.lit(0), lambda at, step: F.when(F.get(cuts, at + step - F.lit(1)) <= value, at + step).otherwise(at)
+    )
+
+
 def hashed_uniform(seed, *parts) -> Column:
     """A repeatable draw from U(0, 1) keyed by ``seed`` and the given columns.
 

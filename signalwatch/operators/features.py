@@ -61,8 +61,12 @@ def rolling_features(df: DataFrame, spec: SeriesSpec | None = None) -> DataFrame
     """One row per distinct reading: the input's columns (channels cleaned)
     plus the ten window features, so the twelve of ``spec.feature_columns``."""
     spec = spec or SeriesSpec()
+    return framed_features(ranked_readings(clean_channels(df, spec), spec), spec)
+
+
+def framed_features(ranked: DataFrame, spec: SeriesSpec) -> DataFrame:
+    """The window features of readings that :func:`ranked_readings` put into buckets."""
     w1 = spec.window - 1
-    ranked = ranked_readings(clean_channels(df, spec), spec)
     inner = ranked.withColumns(feature_columns(spec, bucket_window(spec))).where(
         F.col(RANK) > F.lit(w1)
     )

@@ -149,14 +149,10 @@ def _score_splits(scored: DataFrame, score: str, n_buckets: int) -> list[float]:
     return [float("-inf"), *inner, float("inf")]
 
 
-def average_precision(df: DataFrame, by=(), label: str = "is_anomaly", score: str = "probability",
-                      score_buckets: int = 1000) -> DataFrame:
-    """Step-wise average precision per group, over rows with a label and a score.
-
-    Over distinct scores ``s`` from high to low, the sum of
-    ``(positives at s / all positives) * (positives at or above s / rows at or above s)``;
-    tied scores form one step and nothing is interpolated.  NULL for a group
-    without positives.  Also returns ``n`` and ``n_positive``.
+def score_steps(df: DataFrame, by=(), label: str = "is_anomaly", score: str = "probability",
+                score_buckets: int = 1000) -> DataFrame:
+    """One row per group and distinct score, over rows with a label and a score: positives
+    (``_tp``) and rows (``_n``) at it, and at or above it (``_ctp``, ``_cn``).
 
     Running sums over descending scores are computed in score buckets cut
     at approximate quantiles of the scores, with per-bucket offsets,
@@ -174,9 +170,22 @@ def average_precision(df: DataFrame, by=(), label: str = "is_anomaly", score: st
         bucketed = bucketed.withColumn("_sb", F.col("_sb").cast("int"))
     else:
         bucketed = steps.withColumn("_sb", F.lit(0))
-    cum = bucketed_running_sums(
+    return bucketed_running_sums(
         bucketed, by, "_sb", [F.col(score).desc()], {"_ctp": "_tp", "_cn": "_n"}, descending_buckets=True
     )
+
+
+def average_precision(df: DataFrame, by=(), label: str = "is_anomaly", score: str = "probability",
+                      score_buckets: int = 1000) -> DataFrame:
+    """Step-wise average precision per group, over rows with a label and a score.
+
+    Over distinct scores ``s`` from high to low, the sum of
+    ``(positives at s / all positives) * (positives at or above s / rows at or above s)``;
+    tied scores form one step and nothing is interpolated.  NULL for a group
+    without positives.  Also returns ``n`` and ``n_positive``.
+    """
+    by = list(by)
+    cum = score_steps(df, by, label, score, score_buckets)
     term = F.col("_tp").cast("double") * F.col("_ctp").cast("double") / F.col("_cn").cast("double")
     out = cum.groupBy(*by).agg(
         F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("n"),
@@ -189,6 +198,35 @@ def average_precision(df: DataFrame, by=(), label: str = "is_anomaly", score: st
     ).drop("_num")
 
 
+def alert_costs(df: DataFrame, thresholds: list[float], missed: float = 20.0, label: str = "is_anomaly",
+                score: str = "probability") -> DataFrame:
+    """``threshold, misses, false_alarms, cost`` of each given threshold, a missed anomaly
+    costing as much as ``missed`` false alarms; rows without a label or score are left out."""
+    usable = df.where(F.col(label).isNotNull() & F.col(score).isNotNull())
+    true = F.col(label) == F.lit(1)
+    counts = []
+    for i, threshold in enumerate(thresholds):
+        hit = F.col(score) >= F.lit(float(threshold))
+        counts += [F.count_if(true & ~hit).alias(f"_m{i}"), F.count_if(~true & hit).alias(f"_f{i}")]
+    rows = [F.struct(F.lit(float(t)).alias("threshold"), F.col(f"_m{i}").alias("misses"), F.col(f"_f{i}").alias("false_alarms"))
+            for i, t in enumerate(thresholds)]
+    listed = usable.agg(*counts).select(F.inline(F.array(*rows)))
+    return listed.withColumn("cost", F.lit(float(missed)) * F.col("misses") + F.col("false_alarms"))
+
+
+def cheapest_threshold(df: DataFrame, missed: float = 20.0, label: str = "is_anomaly", score: str = "probability") -> float:
+    """The threshold of lowest cost (see :func:`alert_costs`) among all distinct scores and 1.0,
+    the highest on ties."""
+    steps = score_steps(df, (), label, score)
+    totals = steps.agg(F.coalesce(F.sum("_tp"), F.lit(0)).alias("p")).first()["p"]
+    cost = F.lit(float(missed)) * (F.lit(totals) - F.col("_ctp")) + F.col("_cn") - F.col("_ctp")
+    found = steps.agg(F.min(F.struct(cost.alias("cost"), (-F.col(score)).alias("below"))).alias("best"), F.max(score).alias("top")).first()
+    # At 1.0 every anomaly is missed, unless some score reaches it.
+    if found["best"] is None or found["top"] < 1.0 and float(missed) * totals <= found["best"]["cost"]:
+        return 1.0
+    return -found["best"]["below"]
+
+
 def alert_summary(df: DataFrame, by=(), label: str = "is_anomaly", score: str = "probability",
                   threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
     """Rows, alerts, true anomalies, caught anomalies and recall
@@ -315,12 +353,14 @@ def alerts(scored: DataFrame, score: str = "probability", threshold: float = DEF
 
 
 __all__ = [
+    "alert_costs",
     "alert_message",
     "alert_summary",
     "alerts",
     "apply_threshold",
     "approx_latency_summary",
     "average_precision",
+    "cheapest_threshold",
     "class_weight",
     "classification_report",
     "confusion",
@@ -328,5 +368,6 @@ __all__ = [
     "fold_metrics",
     "label_summary",
     "latency_summary",
+    "score_steps",
     "weighted_rows",
 ]
