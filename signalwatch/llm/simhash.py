@@ -7,6 +7,11 @@ so that a linked pair is at most two steps apart in one of them; each
 fingerprint enters its own cell of a part's grid and the cells one step away,
 and two that are within two steps meet in a cell between them. Pairs that meet
 are then verified on all bits.
+
+A large group of near copies would meet in every pair, so links are made in two
+rounds. First each fingerprint is compared only with one leader of each cell it enters,
+which already joins most near copies. Then fingerprints are compared only across the
+groups so found, and never within one.
 """
 
 from __future__ import annotations
@@ -70,22 +75,43 @@ def grid_cells(prints: DataFrame, max_bits: int) -> DataFrame:
     return entered.select("print", "node", "of.part", F.explode("of.cells").alias("cell")).where("cell is not null")
 
 
+def _close(one: str, other: str, max_bits: int) -> Column:
+    return F.bit_count(F.col(one).bitwiseXOR(F.col(other))) <= max_bits
+
+
+def leader_links(cells: DataFrame, max_bits: int) -> DataFrame:
+    """``a, b``: fingerprints linked to the least one of a cell they enter; at most one row for each entry."""
+    leaders = cells.groupBy("part", "cell").agg(F.min("print").alias("leader"), F.count("*").alias("n")).where("n > 1")
+    met = cells.join(leaders, ["part", "cell"]).where((F.col("print") != F.col("leader")) & _close("print", "leader", max_bits))
+    return met.select(F.col("print").alias("a"), F.col("leader").alias("b"))
+
+
+def group_links(cells: DataFrame, max_bits: int) -> DataFrame:
+    """``a, b``: groups (``node``) with linked fingerprints.
+
+    Of any two groups in a cell, one isn't the cell's usual group, so only the fingerprints
+    of the others are compared with all; a cell with one group costs nothing."""
+    usual = cells.groupBy("part", "cell").agg(F.first("node").alias("usual"))
+    others = cells.join(usual, ["part", "cell"]).where("node <> usual").select("part", "cell", F.col("print").alias("other"), F.col("node").alias("b"))
+    linked = (F.col("node") != F.col("b")) & _close("print", "other", max_bits)
+    return cells.join(others, ["part", "cell"]).where(linked).select(F.col("node").alias("a"), "b")
+
+
 def near_duplicates(documents: DataFrame, shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
     """``doc_id, print, component_id`` for each row of ``documents (doc_id, text)``.
 
     Documents whose fingerprints differ in at most ``max_bits`` bits are linked;
     ``component_id`` is the smallest doc_id that links reach, the document's own
-    included. Equal fingerprints are one node, so copies are never paired.
+    included. Equal fingerprints are compared once, so copies are never paired.
     """
     if not 1 <= max_bits <= 8:
         raise ValueError("max_bits must be from 1 to 8")
     checkpoint_root(documents.sparkSession)
     rows = documents.select("doc_id", simhash("text", shingle_words).alias("print")).checkpoint()
-    prints = rows.groupBy("print").agg(F.min("doc_id").alias("node"))
-    one = grid_cells(prints, max_bits)
-    other = one.select("part", "cell", F.col("print").alias("other"), F.col("node").alias("b"))
-    near = (F.col("print") < F.col("other")) & (F.bit_count(F.col("print").bitwiseXOR(F.col("other"))) <= max_bits)
-    links = one.join(other, (one["part"] == other["part"]) & (one["cell"] == other["cell"]) & near).select(F.col("node").alias("a"), "b")
-    components = connected_components(links)
-    named = prints.join(components, "node", "left").select("print", F.coalesce("component", "node").alias("component_id"))
-    return rows.join(named, "print").select("doc_id", "print", "component_id")
+    prints = rows.groupBy("print").agg(F.min("doc_id").alias("first"))
+    near = connected_components(leader_links(grid_cells(prints.withColumn("node", F.col("print")), max_bits), max_bits))
+    grouped = prints.join(near, F.col("print") == F.col("node"), "left").select("print", "first", F.coalesce("component", "print").alias("node")).checkpoint()
+    joined = connected_components(group_links(grid_cells(grouped, max_bits), max_bits))
+    whole = grouped.join(joined, "node", "left").select("print", "first", F.coalesce("component", "node").alias("whole"))
+    named = whole.join(whole.groupBy("whole").agg(F.min("first").alias("component_id")), "whole")
+    return rows.join(named.select("print", "component_id"), "print").select("doc_id", "print", "component_id")
