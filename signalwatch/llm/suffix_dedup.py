@@ -6,11 +6,12 @@ places, so suffixes are put into buckets by anchor and only suffixes of one
 bucket are ever compared. Buckets whose anchor occurs once are dropped during
 the scan, by a bitmap of fixed size.
 
-Buckets with more text than a block are compared string by string instead: each
-string is hashed, and the hashes, not the bucket, decide which task counts it. So
-a passage that many documents surround with different text is spread over tasks.
+A passage that many documents surround with different text makes a bucket larger than a
+block. Its strings are then put into smaller buckets, by their distance from the anchor
+and by the text that all strings within sixteen bytes of that distance have in common;
+where that isn't enough, by the whole string. Equal strings still meet in one bucket.
 
-Tasks sort a bounded block of the other buckets at a time. As a bucket's equal strings lie
+Tasks sort a bounded block of buckets at a time. As a bucket's equal strings lie
 at equal distances from its anchor, every sixteenth byte from there is a
 difference cover of them: the ranks of the text at these sample positions are
 computed first, by doubling, and then settle long ties between suffixes, which
@@ -24,6 +25,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, functions as F
 
 from signalwatch.llm.arrow import portions, text_function
@@ -33,8 +35,10 @@ ANCHOR = 32
 COVER = 16
 #: Strings of one text that are searched for anchors at a time.
 PIECE = 1 << 19
-#: Bytes of text whose buckets are sorted at a time; no bucket that is sorted has more.
+#: Bytes of text whose buckets are sorted at a time; buckets with more are split.
 BLOCK = 1 << 20
+#: Neighbouring distances from the anchor that go into one bucket, for each time buckets are split.
+SPLITS = (COVER, 1)
 BITS = 27
 
 
@@ -150,43 +154,54 @@ def _sort_blocks(length: int):
     return run
 
 
-def _string_hashes(length: int):
-    """``digest, start, copies, string``: the hash of every string of each slice."""
+SLICE = "doc_id bigint, bucket bigint, before int, first bigint, starts int, digest binary, slice binary"
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(0, len(batch), 256):
-                digests, starts, copies, strings = [], [], [], []
-                for row in batch.slice(at, 256).to_pylist():
-                    part, n = row["slice"], row["starts"]
-                    digests += [row["digest"]] * n
-                    starts += range(n)
-                    copies += [row["copies"]] * n
-                    strings += [xxhash.xxh3_128_digest(part[i:i + length]) for i in range(n)]
-                yield pa.RecordBatch.from_arrays([pa.array(digests, pa.binary()), pa.array(starts, pa.int32()), pa.array(copies, pa.int64()),
-                                                  pa.array(strings, pa.binary())], ["digest", "start", "copies", "string"])
 
-    return run
+def _bitmap(hashes: DataFrame, column: str) -> np.ndarray:
+    """A bit for each of 2**BITS ranges of a hash column, set where ``hashes`` has a row."""
+    high = F.shiftrightunsigned(column, 64 - BITS)
+    bit = F.expr(f"shiftleft(1L, cast(shiftrightunsigned({column}, {64 - BITS}) & 63 as int))")
+    words = hashes.groupBy(F.shiftright(high, 6).alias("word")).agg(F.bit_or(bit).alias("bits")).toArrow()
+    bitmap = np.zeros(1 << BITS - 6, np.int64)
+    bitmap[words["word"].to_numpy()] = words["bits"].to_numpy()
+    return bitmap.view(np.uint64)
 
 
-def _start_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each slice's repeated starts as runs."""
-    for batch in batches:
-        runs = []
-        for starts in batch["starts"].to_pylist():
-            flags = np.zeros(max(starts) + 1, bool)
-            flags[starts] = True
-            runs.append(_runs(flags))
-        yield pa.RecordBatch.from_arrays([batch["digest"], pa.array(runs, pa.list_(pa.int32()))], ["digest", "runs"])
+def _marked(bits: np.ndarray, value: int) -> bool:
+    at = (value & (1 << 64) - 1) >> 64 - BITS
+    return bool(int(bits[at >> 6]) >> (at & 63) & 1)
 
 
-def _hashed_runs(distinct: DataFrame, length: int) -> DataFrame:
-    """``digest, runs`` of distinct slices, from the hashes of their strings."""
-    kinds = "digest binary, start int, copies bigint, string binary"
-    strings = distinct.select("digest", "starts", "copies", "slice").mapInArrow(_string_hashes(length), kinds)
-    repeated = strings.groupBy("string").agg(F.sum("copies").alias("n")).where("n > 1").select("string")
-    starts = strings.join(repeated, "string", "left_semi").groupBy("digest").agg(F.collect_list("start").alias("starts"))
-    return starts.mapInArrow(_start_runs, "digest binary, runs array<int>")
+def _digest(part: bytes, before: int) -> bytes:
+    """Equal for slices with equal text and an anchor at the same place."""
+    return xxhash.xxh3_128_digest(part, before)
+
+
+def _split(length: int, step: int, marked: Broadcast):
+    """Cut slices of marked buckets into those of smaller buckets; the others stay as they are."""
+
+    def parts(row: dict) -> Iterator[dict]:
+        start = 0
+        while start < row["starts"]:
+            nearest = (row["before"] - start) // step * step
+            stop = min(row["before"] - nearest + 1, row["starts"])
+            # The part that strings from ``nearest`` to ``nearest + step - 1`` bytes before the anchor share.
+            shared = row["slice"][row["before"] - nearest:row["before"] - nearest - step + 1 + length]
+            piece, before = row["slice"][start:stop + length - 1], row["before"] - start
+            bucket = xxhash.xxh3_64_intdigest(shared, (row["bucket"] + nearest) & (1 << 64) - 1)
+            yield row | {"bucket": bucket - (bucket >> 63 << 64), "before": before, "first": row["first"] + start, "starts": stop - start,
+                         "digest": _digest(piece, before), "slice": piece}
+            start = stop
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            large = np.array([_marked(marked.value, bucket) for bucket in batch["bucket"].to_pylist()], bool)
+            yield batch.filter(pa.array(~large))
+            for at in range(0, int(large.sum()), 256):
+                rows = batch.filter(pa.array(large)).slice(at, 256).to_pylist()
+                yield pa.RecordBatch.from_pylist([part for row in rows for part in parts(row)], batch.schema)
+
+    return run
 
 
 def repeated_spans(documents: DataFrame, length: int = 400) -> DataFrame:
@@ -201,54 +216,43 @@ def repeated_spans(documents: DataFrame, length: int = 400) -> DataFrame:
     spark = documents.sparkSession
     checkpoint_root(spark)
     anchors = text_function("text", lambda: lambda text: ([a[0] for a in _anchors(text, length)],), {"h": "array<bigint>"})["h"]
-    bucket = F.shiftrightunsigned("h", 64 - BITS)
-    word, bit = F.shiftright(bucket, 6).alias("word"), F.expr(f"shiftleft(1L, cast(shiftrightunsigned(h, {64 - BITS}) & 63 as int))")
     again = documents.select(F.explode(anchors).alias("h")).groupBy("h").agg(F.count("*").alias("n")).where("n > 1")
-    words = again.groupBy(word).agg(F.bit_or(bit).alias("bits")).toArrow()
-    bitmap = np.zeros(1 << BITS - 6, np.int64)
-    bitmap[words["word"].to_numpy()] = words["bits"].to_numpy()
-    sent = spark.sparkContext.broadcast(bitmap.view(np.uint64))
+    sent = spark.sparkContext.broadcast(_bitmap(again, "h"))
 
     def slices(text: bytes) -> tuple:
-        columns, seen = ([], [], [], [], [], []), set()
-        bits = sent.value
+        columns, seen = ([], [], [], [], [], []), {}
         for bucket, anchor, first, starts in _anchors(text, length):
-            at = (bucket & (1 << 64) - 1) >> 64 - BITS
-            if int(bits[at >> 6]) >> (at & 63) & 1:
+            if _marked(sent.value, bucket):
                 part = text[first:first + starts + length - 1]
-                digest = xxhash.xxh3_128_digest(part, anchor - first)
+                digest = _digest(part, anchor - first)
                 row = (bucket, anchor - first, first, starts, digest, None if digest in seen else part)
-                seen.add(digest)
+                seen[digest] = seen.get(digest, 0) + 1
                 for column, value in zip(columns, row):
                     column.append(value)
-        return columns
+        return *columns, [int(seen[digest] > 1) for digest in columns[4]]
 
     kinds = {"bucket": "array<bigint>", "before": "array<int>", "first": "array<bigint>", "starts": "array<int>",
-             "digest": "array<binary>", "slice": "array<binary>"}
+             "digest": "array<binary>", "slice": "array<binary>", "within": "array<int>"}
     path = work_path(spark, "repeated-slices")
     found = documents.select("doc_id", text_function("text", lambda: slices, kinds).alias("s")).select("doc_id", F.explode(F.arrays_zip(*[f"s.{k}" for k in kinds])).alias("e"))
     found.select("doc_id", "e.*").write.parquet(path)
-    occurrences = spark.read.parquet(path)
-
-    def above_block(slices: DataFrame) -> DataFrame:
-        return slices.groupBy("bucket").agg(F.sum(F.col("starts") + length - 1).alias("size")).where(F.col("size") > BLOCK).select("bucket")
-
-    # Copies of a slice are merged before the sort, so only different ones make a bucket large.
-    different = occurrences.join(F.broadcast(above_block(occurrences)), "bucket", "left_semi").select("bucket", "digest", "starts").distinct()
-    large = above_block(different).checkpoint()
-
-    def distinct(side: str) -> DataFrame:
-        return occurrences.join(F.broadcast(large), "bucket", side).groupBy("digest").agg(
-            F.first("bucket").alias("bucket"), F.first("before").alias("before"), F.first("starts").alias("starts"),
-            F.count("*").alias("copies"), F.max("slice").alias("slice"),
-        )
-
-    ordered = distinct("left_anti").repartition("bucket").sortWithinPartitions("bucket")
-    runs = ordered.mapInArrow(_sort_blocks(length), "digest binary, runs array<int>")
-    if not large.isEmpty():
-        runs = runs.unionByName(_hashed_runs(distinct("left_semi"), length))
+    written = spark.read.parquet(path)
+    # A slice that a document holds twice is repeated as a whole; only one needs comparing with other documents.
+    within = written.where("within = 1").select("doc_id", F.array(F.col("first"), F.col("first") + F.col("starts") + length - 1).alias("spans"))
+    occurrences = written.where("slice is not null").drop("within")
+    for step in SPLITS:
+        # Copies of a slice are merged before the sort, so only different ones make a bucket large.
+        different = occurrences.groupBy("digest").agg(F.first("bucket").alias("bucket"), F.first("starts").alias("starts"))
+        large = different.groupBy("bucket").agg(F.sum(F.col("starts") + length - 1).alias("size")).where(F.col("size") > BLOCK)
+        occurrences = occurrences.mapInArrow(_split(length, step, spark.sparkContext.broadcast(_bitmap(large, "bucket"))), SLICE)
+    distinct = occurrences.groupBy("digest").agg(
+        F.first("bucket").alias("bucket"), F.first("before").alias("before"), F.first("starts").alias("starts"),
+        F.count("*").alias("copies"), F.max("slice").alias("slice"),
+    )
+    runs = distinct.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(_sort_blocks(length), "digest binary, runs array<int>")
     spans = F.transform("runs", lambda x, i: F.col("first") + x + F.when(i % 2 == 1, length - 1).otherwise(0))
-    return occurrences.select("doc_id", "digest", "first").join(runs, "digest").groupBy("doc_id").agg(F.flatten(F.collect_list(spans)).alias("spans"))
+    across = occurrences.select("doc_id", "digest", "first").join(runs, "digest").select("doc_id", spans.alias("spans"))
+    return across.unionByName(within).groupBy("doc_id").agg(F.flatten(F.collect_list("spans")).alias("spans"))
 
 
 def merged(spans: np.ndarray) -> np.ndarray:
