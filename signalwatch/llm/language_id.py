@@ -68,18 +68,17 @@ def probabilities(logits: np.ndarray) -> np.ndarray:
     return shares / shares.sum(axis=-1, keepdims=True)
 
 
-def train(label: np.ndarray, n_classes: int, ids: np.ndarray, offsets: np.ndarray,
+def train(label: np.ndarray, n_classes: int, buckets: np.ndarray, counts: np.ndarray, offsets: np.ndarray,
           size: int = 16, epochs: int = 4, rate: float = 0.5, seed: int = 7) -> np.ndarray:
     """Embeddings and softmax by gradient steps of one document each.
 
-    ``ids`` packs bucket and count as ``bucket * 2**32 + count``. Returns the
+    ``buckets`` and ``counts`` hold each document's subwords from ``offsets`` on. Returns the
     product of embeddings and softmax weights, which is all that scoring needs. It is
     zero for subwords that no document has, so that foreign text looks like no language.
     """
     random = np.random.default_rng(seed)
     embeddings = random.normal(0, 1 / size, (BUCKETS, size))
     weights = np.zeros((size, n_classes))
-    buckets, counts = ids >> 32, (ids & 0xFFFFFFFF).astype(float)
     steps, step = epochs * len(label), 0
     for _ in range(epochs):
         for row in random.permutation(len(label)):
@@ -87,7 +86,7 @@ def train(label: np.ndarray, n_classes: int, ids: np.ndarray, offsets: np.ndarra
             step += 1
             if at.start == at.stop:
                 continue
-            share = counts[at] / counts[at].sum()
+            share = counts[at] / float(counts[at].sum(dtype=np.int64))
             rows = embeddings[buckets[at]]
             mean = share @ rows
             slope = probabilities(mean @ weights)
@@ -116,18 +115,20 @@ def fit_language_model(documents: DataFrame, per_language: int = 1000, rejected:
 
     packed = text_function("text", lambda: pack, {"ids": "array<bigint>"})["ids"]
     lang, ids, offsets = sampled_features(documents, sample, packed)
+    buckets, counts = (ids >> 32).astype(np.uint16), ids.astype(np.uint32)
+    del ids
     languages, label = np.unique(lang.astype(str), return_inverse=True)
     if not len(languages):
         return LanguageModel((), np.zeros((BUCKETS, 0)), 1.0, 0.5)
     held = np.arange(len(label)) % 5 == 0
     lengths = np.diff(offsets)
-    fit_ids = ids[np.repeat(~held, lengths)]
-    table = train(label[~held], len(languages), fit_ids, np.append(0, np.cumsum(lengths[~held])))
+    fitted = np.repeat(~held, lengths)
+    table = train(label[~held], len(languages), buckets[fitted], counts[fitted], np.append(0, np.cumsum(lengths[~held])))
     logits, truth = [], []
     for row in np.flatnonzero(held & (lengths > 0)):
-        own = ids[offsets[row]:offsets[row + 1]]
-        count = (own & 0xFFFFFFFF).astype(float)
-        logits.append((count / count.sum()) @ table[own >> 32])
+        own = slice(offsets[row], offsets[row + 1])
+        count = counts[own].astype(float)
+        logits.append((count / count.sum()) @ table[buckets[own]])
         truth.append(label[row])
     if not logits:
         return LanguageModel(tuple(languages), table.astype(np.float32), 1.0, 0.0)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 
@@ -37,6 +38,10 @@ def sampled_features(documents: DataFrame, sample: DataFrame, features: Column)
     ids = F.broadcast(sample.withColumnRenamed("doc_id", "_sampled"))
     rows = documents.select("doc_id", "text").join(ids, F.col("doc_id") == F.col("_sampled"))
     table = rows.select("doc_id", "label", features.alias("ids")).toArrow().sort_by([("doc_id", "ascending"), ("label", "ascending")])
-    lists = table["ids"].combine_chunks()
+    label, lists = table["label"].to_numpy(), table["ids"].combine_chunks()
     lengths = np.array([0, *np.diff(lists.offsets.to_numpy())], dtype=np.int64)
-    return table["label"].to_numpy(), lists.flatten().to_numpy(), np.cumsum(lengths)
+    # A copy of its own, so that the collected table can be freed.
+    values = np.array(lists.flatten())
+    del table, lists
+    pa.default_memory_pool().release_unused()
+    return label, values, np.cumsum(lengths)

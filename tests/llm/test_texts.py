@@ -207,6 +207,20 @@ def test_repeated_and_unnamed_rows_in_the_pipeline(spark):
     assert [(r["doc_id"], r["text"]) for r in found] == [(1, text), (2, other)]
 
 
+def test_passages_of_fifty_words_are_cut_in_the_pipeline(spark):
+    # A passage of about 300 bytes in otherwise different texts, and a shorter one that may stay.
+    passage, short = prose(70, 55), prose(71, 30)
+    assert 250 < len(passage) < 400 and len(short) < 250
+    rows = [(i, f"{prose(80 + i, 60)} {passage} {prose(90 + i, 60)} {short} {prose(95 + i, 9)}", "aa") for i in range(3)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string").withColumn("n_chars", F.length("text"))
+    found = {r["doc_id"]: r["text"] for r in corpus_pipeline.remove_repeated_text(spark, docs, "").collect()}
+    for i, text, _ in rows:
+        before, after = text.split(passage)
+        # Words beside the passage may end or begin alike by chance.
+        assert found[i].startswith(before[:-20]) and found[i].endswith(after[20:])
+        assert len(found[i]) <= len(text) - len(passage)
+
+
 def test_toxic_texts_are_learned_from_positives_and_unlabelled_text(spark, no_documents):
     # Insults made up for the test: one stem with changing endings.
     make = lambda i, toxic: prose(i, 40) + (f" zorg{WORDS[i % 9]}" if toxic else "")
