@@ -39,7 +39,8 @@ PIECE = 1 << 19
 BLOCK = 1 << 20
 #: Neighbouring distances from the anchor that go into one bucket, for each time buckets are split.
 SPLITS = (COVER, 1)
-BITS = 27
+#: Bits of the maps that mark repeated anchors and large buckets.
+ANCHOR_BITS, BUCKET_BITS = 27, 23
 
 
 def _anchors(text: bytes, length: int) -> Iterator[tuple[int, int, int, int]]:
@@ -157,19 +158,19 @@ def _sort_blocks(length: int):
 SLICE = "doc_id bigint, bucket bigint, before int, first bigint, starts int, digest binary, slice binary"
 
 
-def _bitmap(hashes: DataFrame, column: str) -> np.ndarray:
-    """A bit for each of 2**BITS ranges of a hash column, set where ``hashes`` has a row."""
-    high = F.shiftrightunsigned(column, 64 - BITS)
-    bit = F.expr(f"shiftleft(1L, cast(shiftrightunsigned({column}, {64 - BITS}) & 63 as int))")
+def _bitmap(hashes: DataFrame, column: str, bits: int) -> np.ndarray:
+    """A bit for each of ``2 ** bits`` ranges of a hash column, set where ``hashes`` has a row."""
+    high = F.shiftrightunsigned(column, 64 - bits)
+    bit = F.expr(f"shiftleft(1L, cast(shiftrightunsigned({column}, {64 - bits}) & 63 as int))")
     words = hashes.groupBy(F.shiftright(high, 6).alias("word")).agg(F.bit_or(bit).alias("bits")).toArrow()
-    bitmap = np.zeros(1 << BITS - 6, np.int64)
+    bitmap = np.zeros(1 << bits - 6, np.int64)
     bitmap[words["word"].to_numpy()] = words["bits"].to_numpy()
     return bitmap.view(np.uint64)
 
 
-def _marked(bits: np.ndarray, value: int) -> bool:
-    at = (value & (1 << 64) - 1) >> 64 - BITS
-    return bool(int(bits[at >> 6]) >> (at & 63) & 1)
+def _marked(bitmap: np.ndarray, value: int) -> bool:
+    at = (value & (1 << 64) - 1) >> 65 - (64 * len(bitmap)).bit_length()
+    return bool(int(bitmap[at >> 6]) >> (at & 63) & 1)
 
 
 def _digest(part: bytes, before: int) -> bytes:
@@ -217,7 +218,7 @@ def repeated_spans(documents: DataFrame, length: int = 400) -> DataFrame:
     checkpoint_root(spark)
     anchors = text_function("text", lambda: lambda text: ([a[0] for a in _anchors(text, length)],), {"h": "array<bigint>"})["h"]
     again = documents.select(F.explode(anchors).alias("h")).groupBy("h").agg(F.count("*").alias("n")).where("n > 1")
-    sent = spark.sparkContext.broadcast(_bitmap(again, "h"))
+    sent = spark.sparkContext.broadcast(_bitmap(again, "h", ANCHOR_BITS))
 
     def slices(text: bytes) -> tuple:
         columns, seen = ([], [], [], [], [], []), {}
@@ -244,7 +245,10 @@ def repeated_spans(documents: DataFrame, length: int = 400) -> DataFrame:
         # Copies of a slice are merged before the sort, so only different ones make a bucket large.
         different = occurrences.groupBy("digest").agg(F.first("bucket").alias("bucket"), F.first("starts").alias("starts"))
         large = different.groupBy("bucket").agg(F.sum(F.col("starts") + length - 1).alias("size")).where(F.col("size") > BLOCK)
-        occurrences = occurrences.mapInArrow(_split(length, step, spark.sparkContext.broadcast(_bitmap(large, "bucket"))), SLICE)
+        marked = _bitmap(large, "bucket", BUCKET_BITS)
+        if not marked.any():
+            break
+        occurrences = occurrences.mapInArrow(_split(length, step, spark.sparkContext.broadcast(marked)), SLICE)
     distinct = occurrences.groupBy("digest").agg(
         F.first("bucket").alias("bucket"), F.first("before").alias("before"), F.first("starts").alias("starts"),
         F.count("*").alias("copies"), F.max("slice").alias("slice"),
