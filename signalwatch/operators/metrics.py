@@ -7,8 +7,9 @@ a row is predicted positive when its score is at or above the threshold.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from signalwatch.operators.ranking import bucketed_running_sums
@@ -244,18 +245,42 @@ def alert_summary(df: DataFrame, by=(), label: str = "is_anomaly", score: str =
     )
 
 
+def exact_percentiles(df: DataFrame, by, value: str, shares: list[float], accuracy: int = 10_000) -> DataFrame:
+    """``_q``, the percentiles of each group's non-null values at ``shares``, interpolated linearly
+    between ranks.
+
+    A sketch first gives a narrow range of values around each wanted rank. Then only
+    the values in that range are ranked one by one; all below it are just counted. So
+    nothing a task holds grows with a group, and the sorts can spill."""
+    by, v, k = list(by), F.col(value), len(shares)
+    usable = df.where(v.isNotNull()).select(*by, v.alias("_v"))
+    ends = np.clip([q + side * 2 / accuracy for side in (-1, 1) for q in shares], 0, 1)
+    ranges = usable.groupBy(*by).agg(F.count("_v").alias("_n"), F.percentile_approx("_v", F.lit(ends), accuracy).alias("_ends"))
+    goals = F.array(*[
+        F.struct(F.lit(i).alias("_goal"), ((F.col("_n") - 1) * F.lit(q)).alias("_rank"),
+                 F.col("_ends")[i].alias("_low"), F.col("_ends")[k + i].alias("_high"))
+        for i, q in enumerate(shares)
+    ])
+    near = usable.join(ranges, by).select(*by, "_v", F.inline(F.filter(goals, lambda goal: F.col("_v") <= goal["_high"])))
+    # All values below a range share one row, which stands for the largest of them.
+    steps = near.groupBy(*by, "_goal", "_rank", F.when(F.col("_v") >= F.col("_low"), F.col("_v"))).agg(F.count("_v").alias("_c"), F.max("_v").alias("_v"))
+    upto = Window.partitionBy(*by, "_goal").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
+    ranked = steps.withColumn("_upto", F.sum("_c").over(upto))
+    at = lambda rank: F.min(F.when(F.col("_upto") > rank, F.col("_v")))
+    found = ranked.groupBy(*by, "_goal", "_rank").agg(at(F.floor("_rank")).alias("_a"), at(F.ceil("_rank")).alias("_b"))
+    between = F.col("_a") + (F.col("_b") - F.col("_a")) * (F.col("_rank") - F.floor("_rank"))
+    one = lambda i: F.max(F.when(F.col("_goal") == i, between))
+    return found.groupBy(*by).agg(F.array(*[one(i) for i in range(k)]).alias("_q"))
+
+
 def latency_summary(df: DataFrame, by=("run_id",), value: str = "latency_ms", shared=()) -> DataFrame:
     """Mean, median, P95 and P99 (linear interpolation between ranks) and
     ``1000 / mean`` rows a second, over non-null values per group.
 
     ``shared`` names columns that all rows of a group have in common; they are kept."""
     v = F.col(value)
-    agg = df.groupBy(*by).agg(
-        F.count(v).alias("n"),
-        F.avg(v).alias("mean_ms"),
-        F.percentile(v, [0.5, 0.95, 0.99]).alias("_q"),
-        *[F.min(c).alias(c) for c in shared],
-    )
+    agg = df.groupBy(*by).agg(F.count(v).alias("n"), F.avg(v).alias("mean_ms"), *[F.min(c).alias(c) for c in shared])
+    agg = agg.join(exact_percentiles(df, by, value, [0.5, 0.95, 0.99]), list(by), "left")
     return agg.select(
         *by,
         *shared,
@@ -365,6 +390,7 @@ __all__ = [
     "classification_report",
     "confusion",
     "cv_summary",
+    "exact_percentiles",
     "fold_metrics",
     "label_summary",
     "latency_summary",

@@ -2,6 +2,7 @@
 
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -152,3 +153,17 @@ def test_apply_threshold_inclusive(spark):
     df = scored(spark, [0, 0, 0], [0.5, 0.4999, None])
     got = {r["reading_id"]: r["prediction"] for r in metrics.apply_threshold(df).collect()}
     assert got == {0: 1, 1: 0, 2: None}
+
+
+def test_exact_percentiles_need_no_whole_group(spark):
+    draw = np.random.default_rng(6)
+    groups = {1: draw.exponential(size=5000), 2: np.round(draw.normal(size=700), 1), 3: np.array([4.0]), 4: np.arange(10.0), 5: np.full(90, 2.5)}
+    rows = [(g, float(v)) for g, values in groups.items() for v in values] + [(1, None), (6, None)]
+    table = spark.createDataFrame(rows, "run_id int, latency_ms double").repartition(3)
+    # A coarse sketch leaves wide ranges to be ranked.
+    found = {r["run_id"]: r["_q"] for r in metrics.exact_percentiles(table, ["run_id"], "latency_ms", [0.0, 0.5, 0.95, 1.0], accuracy=50).collect()}
+    assert set(found) == set(groups)
+    for group, values in groups.items():
+        assert found[group] == pytest.approx(np.percentile(values, [0, 50, 95, 100]).tolist())
+    summary = {r["run_id"]: r for r in metrics.latency_summary(table).collect()}
+    assert summary[6]["n"] == 0 and summary[6]["median_ms"] is None and summary[4]["median_ms"] == 4.5
