@@ -48,18 +48,21 @@ MAX_COLUMN_WIDTH = 40
 
 TAG = re.compile(r"<(/?)([a-zA-Z][^\s/<>]*)((?:[^<>\"']|\"[^\"]*\"|'[^']*')*+)>|<!--.*?(?:-->|\Z)|<[!?/][^>]*(?:>|\Z)", re.S)
 ATTRIBUTE = re.compile(r"([^\s=/\"'>]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+)))?")
-HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse)", re.I)
+HIDING_STYLE = re.compile(r"display\s*:\s*none", re.I)
+#: Unlike the above, this is inherited, and an element inside may show itself again.
+VISIBILITY = re.compile(r"visibility\s*:\s*(visible|hidden|collapse)", re.I)
 #: HTML's own white space; a no-break space stays.
 SPACES = re.compile(r"[ \t\n\r\f]+")
 
 
 @dataclass
 class Element:
-    """An element with its attributes and, in order, its texts and child elements."""
+    """An element with its attributes and, in order, its visible texts and child elements."""
 
     tag: str
     attributes: dict[str, str] = field(default_factory=dict)
     children: list = field(default_factory=list)
+    visible: bool = True
 
     @property
     def hidden(self) -> bool:
@@ -84,11 +87,15 @@ def parse(page: str) -> Element:
             if stack[depth].tag in barriers:
                 return
 
+    def write(element: Element, text: str) -> None:
+        if element.visible:
+            element.children.append(text)
+
     for match in TAG.finditer(page):
         if match.start() < at:
             continue
         if match.start() > at:
-            stack[-1].children.append(unescape(page[at:match.start()]))
+            write(stack[-1], unescape(page[at:match.start()]))
         at = match.end()
         if not (name := match[2]):
             continue
@@ -106,11 +113,13 @@ def parse(page: str) -> Element:
             names, barriers = IMPLIED_ENDS[tag]
             end(names, barriers)
         if tag in ("td", "th") and stack[-1].tag in ROW_GROUPS:
-            stack[-1].children.append(row := Element("tr"))
+            stack[-1].children.append(row := Element("tr", visible=stack[-1].visible))
             stack.append(row)
-        element = Element(tag)
+        element = Element(tag, visible=stack[-1].visible)
         if match[3].strip(" /\n"):
             element.attributes = {a[1].lower(): unescape(a[2] or a[3] or a[4] or "") for a in ATTRIBUTE.finditer(match[3])}
+            if stated := VISIBILITY.findall(element.attributes.get("style", "")):
+                element.visible = stated[-1].lower() == "visible"
         stack[-1].children.append(element)
         if (tag in UNDRAWN or match[3].endswith("/")) and (tag in DRAWINGS or any(e.tag in DRAWINGS for e in stack)):
             if tag in UNDRAWN:
@@ -120,12 +129,12 @@ def parse(page: str) -> Element:
         if tag in RAW:
             close = re.compile(rf"</{tag}[\s/>]", re.I).search(page, at)
             stop = close.start() if close else len(page)
-            element.children.append(unescape(page[at:stop]) if tag == "textarea" else page[at:stop])
+            write(element, unescape(page[at:stop]) if tag == "textarea" else page[at:stop])
             at = stop
         elif tag not in VOID and len(stack) < MAX_DEPTH:
             stack.append(element)
     if at < len(page):
-        stack[-1].children.append(unescape(page[at:]))
+        write(stack[-1], unescape(page[at:]))
     return root
 
 
@@ -215,9 +224,17 @@ def _texts(element: Element):
             stack += reversed(node.children)
 
 
+def _span(cell: Element, name: str, otherwise: int) -> int:
+    """How many columns or rows a cell covers; ``otherwise`` where it states none or 0."""
+    stated = cell.attributes.get(name, "1")
+    return (int(stated) or otherwise) if stated.isdecimal() and len(stated) < 5 else 1
+
+
 def _table(table: Element) -> list[str]:
     """Rows as lines with aligned cells; a row with a cell of several lines gives one cell after the other."""
     rows, around, groups = [], Lines(), [table]
+    #: Columns that cells of earlier rows cover, and for how many rows from the next one on.
+    covered: dict[int, int] = {}
     while groups:
         node = groups.pop()
         for child in node.children if node.tag != "tr" else ():
@@ -226,18 +243,25 @@ def _table(table: Element) -> list[str]:
                 around.end_line()
         if node.tag == "tr":
             cells, column = [], 0
+            below = {at: left - 1 for at, left in covered.items() if left > 1}
             for cell in node.children:
                 own = Lines()
                 render(cell if isinstance(cell, Element) and not cell.hidden else Element("td", children=[cell]), own)
                 own.end_line()
                 if isinstance(cell, Element) and not cell.hidden:
+                    while column in covered:
+                        column += 1
                     cells.append((column, own.lines))
-                    span = cell.attributes.get("colspan", "1")
-                    column += int(span) if span.isdecimal() and len(span) < 4 else 1
+                    width, height = _span(cell, "colspan", 1), _span(cell, "rowspan", 1 << 16)
+                    if height > 1:
+                        below |= dict.fromkeys(range(column, column + width), height - 1)
+                    column += width
                 elif own.lines:
                     around.insert(own.lines, False)
             rows.append(cells)
+            covered = below
         else:
+            covered = {}  # no cell reaches into the next group of rows
             groups += [c for c in reversed(node.children) if isinstance(c, Element) and c.tag in ROW_GROUPS | {"tr"} and not c.hidden]
     widths: dict[int, int] = {}
     for cells in rows:

@@ -24,6 +24,11 @@ from signalwatch.sources.tables import work_path
     ("<ul><li>a<li>b<ol start=3><li>x<li>y</ol></ul>", "- a\n- b\n  3. x\n  4. y"),
     ("<table><tr><th>name<th>n<tr><td>apple<td>3</table>", "name   n\napple  3"),
     ("<table><td>a<table><td>b</table></table>", "a\n\nb"),
+    ("<table><tr><td rowspan=2>A<td>one<tr><td>two</table>", "A  one\n   two"),
+    ("<table><tr><td>a<td rowspan=2 colspan=2>b<td>c<tr><td>d<td>e<tr><td>f<td>g</table>", "a  b  c\nd     e\nf  g"),
+    ("<table><tbody><tr><td rowspan=0>A<td>x<tr><td>y</tbody><tbody><tr><td>B</table>", "A  x\n   y\nB"),
+    ("<div style='visibility:hidden'>no<p>no<b style='visibility: visible'>yes<i>too</i></b>no</div>after", "yestoo\n\nafter"),
+    ("<ul style='visibility:hidden'><li>no<li style='visibility:visible'>yes</ul>", "- yes"),
     ("<pre>  a\n   b</pre>", "  a\n   b"),
     ("<a title='x>y'>link</a> < not a tag", "link < not a tag"),
     ("<div>" * 5000 + "deep", "deep"),
