@@ -60,19 +60,18 @@ def simhash(text: Column | str = "text", shingle_words: int = 4) -> Column:
 def grid_cells(prints: DataFrame, max_bits: int) -> DataFrame:
     """``part, cell, print, node`` for the grid cells that each fingerprint enters."""
     parts = max(2, -(-(max_bits + 1) // 3))
-    frames = []
+    moves = []
     for part, own in enumerate(np.array_split(np.arange(32), parts)):
-        width = len(own)
-        bits = F.shiftrightunsigned("print", 2 * int(own[0])).bitwiseAND(F.lit((1 << 2 * width) - 1))
-        # Each pair of bits becomes the number of bits set in it.
-        low = F.lit(0x5555555555555555)
-        cell = bits.bitwiseAND(low) + F.shiftrightunsigned(bits, 1).bitwiseAND(low)
-        count = lambda i: F.shiftrightunsigned(cell, 2 * i).bitwiseAND(F.lit(3))
-        up = [F.when(count(i) < 2, cell + F.lit(1 << 2 * i)) for i in range(width)]
-        down = [F.when(count(i) > 0, cell - F.lit(1 << 2 * i)) for i in range(width)]
-        frames.append(F.struct(F.lit(part).alias("part"), F.array(cell, *up, *down).alias("cells")))
-    entered = prints.select("print", "node", F.explode(F.array(*frames)).alias("of"))
-    return entered.select("print", "node", "of.part", F.explode("of.cells").alias("cell")).where("cell is not null")
+        # Staying in the own cell, or one step up or down in one segment.
+        steps = [(0, 0)] + [(2 * i, step) for i in range(len(own)) for step in (1, -1)]
+        moves += [(part, 2 * int(own[0]), (1 << 2 * len(own)) - 1, at, step) for at, step in steps]
+    names = ("part", "_start", "_mask", "_at", "_step")
+    listed = F.array(*[F.struct(*[F.lit(value).cast("bigint" if name == "_mask" else "int").alias(name) for name, value in zip(names, move)]) for move in moves])
+    entered = prints.select("print", "node", F.inline(listed)).withColumn("_bits", F.expr("shiftrightunsigned(print, _start) & _mask"))
+    # Each pair of bits becomes the number of bits set in it.
+    counted = entered.withColumn("_cell", F.expr("(_bits & 6148914691236517205L) + (shiftrightunsigned(_bits, 1) & 6148914691236517205L)"))
+    inside = counted.where("(shiftrightunsigned(_cell, _at) & 3) + _step between 0 and 2")
+    return inside.select("print", "node", "part", F.expr("_cell + shiftleft(cast(_step as bigint), _at)").alias("cell"))
 
 
 def _close(one: str, other: str, max_bits: int) -> Column:
