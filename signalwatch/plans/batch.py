@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from signalwatch.operators import features as feat
 from signalwatch.operators import inject, metrics, quality, validation
 from signalwatch.operators.positions import global_positions, series_positions
+from signalwatch.operators.resample import resample
 from signalwatch.sources import models as model_store
 from signalwatch.sources.tables import read_table
 from signalwatch.spec import REAL_FEATURES, SeriesSpec
@@ -81,6 +82,12 @@ def project_readings_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return out.select("reading_id", "device_id", "seq", "ts", "sensor_vibration", "sensor_temperature", "is_anomaly")
 
 
+def resample_readings_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every device on the one-minute grid that a ten-row window assumes, short gaps filled."""
+    out = resample(read_table(spark, base_dir, "readings"), spec=SPEC)
+    return out.select("device_id", "minute", "n_readings", "sensor_vibration", "sensor_temperature", "is_anomaly")
+
+
 def _distinct(spark, base_dir, table):
     return read_table(spark, base_dir, table).dropDuplicates(["reading_id"])
 

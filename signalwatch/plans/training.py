@@ -166,12 +166,11 @@ def best_config_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def cv_report_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Fold statistics of the chosen settings (the tuned folds of the winner)."""
+    """Fold statistics of the settings that tuning chose, with the selected features."""
     selection = model.select_features(probe_importances(spark, base_dir))
-    tuned = tuned_folds(spark, base_dir, model.real_only(model.selected_names(selection)) or REAL_FEATURES)
-    best = tuning.best_config(tuned).first()
-    folds = tuned.where(F.col("candidate") == F.lit(best["candidate"]))
-    return tuning.cv_report(folds)
+    chosen = model.real_only(model.selected_names(selection)) or REAL_FEATURES
+    best = tuning.params_of(best_config_job(spark, base_dir).first())
+    return tuning.cv_report(tuning.cross_validate(blocked_training(spark, base_dir), chosen, best))
 
 
 # --- the whole training workflow ---------------------------------------------------

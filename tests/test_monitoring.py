@@ -8,10 +8,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from helpers import T0, readings
-from signalwatch.operators import drift, faults, metrics, model
+from helpers import T0, norm, readings
+from signalwatch.operators import drift, faults, metrics, model, resample, seasonal, skew, warning
 from signalwatch.plans import monitoring, training
 from signalwatch.sources.registry import ModelRegistry
+from signalwatch.sources import models as store
 from signalwatch.sources.tables import read_table
 from signalwatch.spec import REAL_FEATURES, SeriesSpec
 
@@ -116,3 +117,76 @@ def test_the_better_version_is_promoted(spark, small_dir):
     assert [r["active"] for r in rows] == [not better, better]
     assert registry.active() == 1 + better
     assert all(r["average_precision"] > r["n_judged_positive"] / r["n_judged"] for r in rows if r["n_judged_positive"])
+
+
+@pytest.mark.parametrize("bucket_rows", [20, 2_000_000])
+def test_target_tells_whether_a_lasting_fault_is_near(spark, bucket_rows):
+    draw, label, rows = random.Random(5), 0, []
+    for i in range(900):
+        label = draw.choice([label] * 9 + [0, 1])
+        rows.append((i, i % 2, i, i // 2 * 3, 1.0, 1.0, None if draw.random() < 0.03 else label))
+    starts = {(device, start) for device in (0, 1) for start in lasting_starts([r for r in rows if r[1] == device and r[6] is not None])}
+    near = lambda device, minute: any(d == device and minute < start <= minute + 60 for d, start in starts)
+    expected = {r[0]: int(near(r[1], r[3])) if r[6] == 0 else None for r in rows}
+    found = warning.with_fault_ahead(readings(spark, rows + rows[50:90]), min_readings=5, spec=SeriesSpec(window=2, bucket_rows=bucket_rows))
+    assert found.count() == len(rows) + 40
+    assert {r["reading_id"]: r["target"] for r in found.collect()} == expected
+    assert {0, 1, None} == set(expected.values())
+
+
+def lasting_starts(rows, least=5):
+    run = []
+    for row in [*rows, (None,) * 7]:
+        if row[6] == 1:
+            run.append(row[3])
+            continue
+        if len(run) >= least:
+            yield run[0]
+        run = []
+
+
+def test_short_gaps_are_filled_on_a_straight_line(spark):
+    rows = [(1, 1, 1, 0, 3.0, None, 0), (2, 1, 2, 0, 5.0, float("nan"), 1), (3, 1, 3, 3, 10.0, 7.0, None),
+            (4, 1, 4, 5, None, 9.0, 0), (5, 1, 5, 13, 20.0, None, 0), (6, 1, 6, 24, 31.0, 1.0, 0), (7, 2, 1, 4, None, None, None)]
+    found = resample.resample(readings(spark, rows + rows[:2]))
+    grid = {(r["device_id"], (r["minute"] - T0).seconds // 60): tuple(r)[2:] for r in found.collect()}
+    expected = {(1, 0): (2, 4.0, None, 1), (1, 1): (0, 6.0, None, None), (1, 2): (0, 8.0, None, None), (1, 3): (1, 10.0, 7.0, None),
+                (1, 4): (0, 11.0, 8.0, None), (1, 5): (1, 12.0, 9.0, 0), (1, 13): (1, 20.0, None, 0), (1, 24): (1, 31.0, 1.0, 0),
+                (2, 4): (1, None, None, None)}
+    expected |= {(1, m): (0, 7.0 + m, None, None) for m in range(6, 13)}
+    assert {at: norm(row) for at, row in grid.items()} == expected
+    assert resample.resample(readings(spark, [])).count() == 0
+
+
+def test_outliers_are_measured_in_spreads_of_their_hour(spark):
+    history = [(i, 1, i, i, float(i), 4.0, None) for i in range(1, 11)] + [(20 + i, 1, i, 60 + i, float(i), 4.0, 0) for i in range(9)]
+    later = [(100, 1, 1, 1440, 28.0, 9.0, 0), (101, 1, 2, 1441, 27.9, None, 1), (102, 1, 3, 1442, -17.0, 4.0, None),
+             (103, 1, 4, 1500, 99.0, 99.0, 0), (104, 2, 1, 1440, 99.0, 99.0, 0), (105, 1, 5, 1443, float("nan"), 4.0, 0)]
+    norms = seasonal.hourly_norms(readings(spark, history))
+    found = seasonal.seasonal_outliers(readings(spark, later + later[:1]), norms)
+    assert sorted((r["reading_id"], r["vib_deviation"], r["temp_deviation"]) for r in found.collect()) == [(100, 9.0, None), (102, -9.0, None)]
+
+
+def test_skew_counts_values_that_changed(spark):
+    table = lambda rows: spark.createDataFrame(rows, "reading_id int, x double, y double")
+    live = table([(1, 1.0, None), (2, 2.0, None), (3, None, None), (4, 4.0, None)])
+    again = table([(1, 1.0000005, None), (2, 5.0, None), (3, 3.0, None), (4, 4.0, None)])
+    assert [tuple(r) for r in skew.serving_skew(live, again, ["x", "y"]).collect()] == [("x", 4, 2, 1.0, 3.0), ("y", 4, 0, None, None)]
+
+
+@pytest.mark.parametrize("names", [REAL_FEATURES, ["temp_rate", "sensor_temperature"]])
+def test_effects_add_up_to_the_probability(spark, small_dir, names):
+    feats = training.training_features(spark, small_dir)
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/model"
+    store.save_model(training.train_classifier(feats, names, model.TreeParams(depth=3), 5), names, folder)
+    tables = [read_table(spark, small_dir, name) for name in ("readings", "holdout_readings")]
+    found = monitoring.explain_alerts(*tables, folder).toPandas()
+    alerts = training.score_batch(tables[1], folder).where("prediction = 1").count()
+    assert len(found) == alerts > 0 and found["reading_id"].is_unique and found["normal_probability"].nunique() == 1
+    total = found["normal_probability"] + found["vibration_effect"] + found["temperature_effect"]
+    assert np.allclose(total, found["probability"])
+    assert ((found["main_channel"] == "vibration") == (found["vibration_effect"] >= found["temperature_effect"])).all()
+    if names != REAL_FEATURES:
+        assert (found["vibration_effect"] == 0).all()
+    with pytest.raises(FileNotFoundError):
+        monitoring.explain_alerts(*tables, folder + "-missing")
