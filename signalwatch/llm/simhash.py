@@ -2,11 +2,11 @@
 
 A 64-bit fingerprint is mapped to the bit counts of its 2-bit segments. The
 Manhattan distance of two such vectors never exceeds the number of differing
-bits, so all links lie within that distance. The segments are split into parts
-so that a linked pair is at most two steps apart in one of them; each
-fingerprint enters its own cell of a part's grid and the cells one step away,
-and two that are within two steps meet in a cell between them. Pairs that meet
-are then verified on all bits.
+bits, so all links lie within that distance. The segments are split into parts, each
+with a reach of at most two steps, so that a linked pair is within reach in one of
+them (for 4 bits: two steps in the first part, or one in the second). Each fingerprint
+enters its own cell of a part's grid and some cells one step away, so that two within
+reach meet in a cell. Pairs that meet are then verified on all bits.
 
 A large group of near copies would meet in every pair, so links are made in two
 rounds. First each fingerprint is compared only with one leader of each cell it enters,
@@ -57,14 +57,27 @@ def simhash(text: Column | str = "text", shingle_words: int = 4) -> Column:
     return text_function(text, lambda: lambda value: (fingerprint(value, shingle_words),), {"print": "bigint"})["print"]
 
 
+def grid_parts(max_bits: int) -> list[tuple[range, int]]:
+    """Segments and reach of each part.
+
+    A pair out of reach everywhere differs by at least one more than the reach in every part,
+    which adds up to more than ``max_bits``. Parts with a longer reach get more
+    segments, as more fingerprints meet in them by chance."""
+    parts = max(2, -(-(max_bits + 1) // 3))
+    steps = max_bits + 1 - parts
+    reach = np.array([steps // parts + (i < steps % parts) for i in range(parts)])
+    ends = np.rint(np.cumsum((32 - 2 * steps) / parts + 2 * reach)).astype(int).tolist()
+    return [(range(start, end), int(r)) for start, end, r in zip([0, *ends], ends, reach)]
+
+
 def grid_cells(prints: DataFrame, max_bits: int) -> DataFrame:
     """``part, cell, print, node`` for the grid cells that each fingerprint enters."""
-    parts = max(2, -(-(max_bits + 1) // 3))
     moves = []
-    for part, own in enumerate(np.array_split(np.arange(32), parts)):
-        # Staying in the own cell, or one step up or down in one segment.
-        steps = [(0, 0)] + [(2 * i, step) for i in range(len(own)) for step in (1, -1)]
-        moves += [(part, 2 * int(own[0]), (1 << 2 * len(own)) - 1, at, step) for at, step in steps]
+    for part, (own, reach) in enumerate(grid_parts(max_bits)):
+        # Two fingerprints one step apart meet where the lower one steps up; two steps
+        # apart, they meet in between, which can take a step down.
+        steps = [(0, 0)] + [(2 * i, step) for i in range(len(own)) for step in (1, -1)[:reach]]
+        moves += [(part, 2 * own.start, (1 << 2 * len(own)) - 1, at, step) for at, step in steps]
     names = ("part", "_start", "_mask", "_at", "_step")
     listed = F.array(*[F.struct(*[F.lit(value).cast("bigint" if name == "_mask" else "int").alias(name) for name, value in zip(names, move)]) for move in moves])
     entered = prints.select("print", "node", F.inline(listed)).withColumn("_bits", F.expr("shiftrightunsigned(print, _start) & _mask"))
