@@ -3,6 +3,7 @@
 import math
 import tempfile
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -154,3 +155,13 @@ def test_manifest_resolution(spark, odd_dir):
         assert r["valid"] == ok
         assert r["feature_index"] == ([REAL_FEATURES.index(n) for n in names] if ok else None)
         assert r["window"] >= 1 and not math.isnan(r["threshold"])
+
+
+def test_precision_from_counts_equals_that_from_scores():
+    draw = np.random.default_rng(3)
+    for n in (1, 40, 500):
+        score, positive = draw.integers(0, 60, n) / 7, draw.random(n) < 0.2
+        steps = np.unique(score[positive])
+        at = np.searchsorted(steps, score, "right")
+        true, rows = (np.bincount(of, minlength=len(steps) + 1)[1:] for of in (at[positive], at))
+        assert boosting.counted_precision(true, rows) == pytest.approx(boosting.average_precision(positive, score), abs=1e-12)
