@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from helpers import T0, norm, readings
+from helpers import T0, as_rows, norm, readings
 from signalwatch.operators import drift, faults, metrics, model, resample, seasonal, skew, warning
 from signalwatch.plans import monitoring, training
 from signalwatch.sources.registry import ModelRegistry
@@ -190,3 +190,12 @@ def test_effects_add_up_to_the_probability(spark, small_dir, names):
         assert (found["vibration_effect"] == 0).all()
     with pytest.raises(FileNotFoundError):
         monitoring.explain_alerts(*tables, folder + "-missing")
+
+
+def test_skew_report_covers_a_table_stored_in_many_files(spark, odd_dir):
+    stored = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    later = read_table(spark, odd_dir, "holdout_readings")
+    later.repartition(3, "reading_id").write.parquet(f"{stored}/holdout_readings.parquet")
+    found = monitoring.serving_skew_report_job(spark, stored)
+    assert {r["n_readings"] for r in found.collect()} == {later.select("reading_id").distinct().count()}
+    assert as_rows(found) == as_rows(monitoring.serving_skew_report_job(spark, odd_dir))
