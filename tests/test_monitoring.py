@@ -199,3 +199,13 @@ def test_skew_report_covers_a_table_stored_in_many_files(spark, odd_dir):
     found = monitoring.serving_skew_report_job(spark, stored)
     assert {r["n_readings"] for r in found.collect()} == {later.select("reading_id").distinct().count()}
     assert as_rows(found) == as_rows(monitoring.serving_skew_report_job(spark, odd_dir))
+
+
+def test_cells_are_counted_where_the_rows_lie(spark):
+    rows = [("a", 1.0), ("a", 1.5), ("a", 2.0), ("a", 2.0), ("a", None), ("b", None), (None, 0.5), (None, 3.0)]
+    df = spark.createDataFrame(rows * 100, "day string, x double").coalesce(2)
+    found = drift.cell_counts(df, {"x": [1.0, 2.0]}, "day")
+    want = {("a", 1, 100, 100.0), ("a", 2, 100, 150.0), ("a", 3, 200, 400.0), ("a", None, 0, None), ("b", None, 0, None), (None, 0, 100, 50.0), (None, 4, 100, 300.0)}
+    assert {(r["day"], r["cell"], r["n"], r["total"]) for r in found.collect()} == want
+    # At most one row for each cell and partition is shuffled, so no row is expanded into its features.
+    assert "Generate" not in found._jdf.queryExecution().toString()
