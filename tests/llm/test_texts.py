@@ -159,6 +159,13 @@ def test_close_fingerprints_meet_in_a_grid_cell(spark, bits):
     assert met.select("node").distinct().count() == 200
 
 
+def test_unrelated_fingerprints_seldom_meet(spark):
+    numbers = random.Random(5)
+    prints = [(numbers.getrandbits(64) - (1 << 63), i) for i in range(20_000)]
+    cells = simhash.grid_cells(spark.createDataFrame(prints, "print bigint, node bigint"), 4)
+    assert cells.groupBy("part", "cell").count().where("count > 1").count() < 200
+
+
 def test_documents_that_contain_test_items(spark):
     item, other = prose(20, 40), prose(21, 60)
     words = item.split()
