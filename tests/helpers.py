@@ -1,5 +1,8 @@
+import contextlib
 import datetime as dt
+import io
 import math
+import re
 
 import pandas as pd
 
@@ -39,3 +42,12 @@ def as_rows(df, cols=None):
     pdf = df.toPandas() if hasattr(df, "toPandas") else df
     cols = cols or list(pdf.columns)
     return sorted((tuple(norm(v) for v in rec) for rec in pdf[cols].itertuples(index=False)), key=repr)
+
+
+def shuffled_columns(df) -> set[str]:
+    """Names of the columns that the plan of ``df`` sends through a shuffle."""
+    text = io.StringIO()
+    with contextlib.redirect_stdout(text):
+        df.explain("formatted")
+    inputs = re.findall(r"\) Exchange\s*\nInput \[\d+\]: \[(.*?)\]", text.getvalue())
+    return {re.sub("#.*", "", column.strip()) for line in inputs for column in line.split(",")}
