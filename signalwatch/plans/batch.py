@@ -137,13 +137,13 @@ def time_series_folds_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def blocked_features(spark, base_dir, spec=SPEC) -> DataFrame:
     """Rolling features of ``readings`` with the fold block of each reading."""
-    feats = _features(spark, base_dir, spec=spec)
-    return validation.time_series_folds(feats, spec)
+    return validation.with_fold_blocks(_features(spark, base_dir, spec=spec), read_table(spark, base_dir, "readings"), spec)
 
 
 def standardize_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Fold-wise z-scores of the twelve features with training statistics only."""
-    out = validation.standardize(blocked_features(spark, base_dir), REAL_FEATURES)
+    blocked = blocked_features(spark, base_dir).select("reading_id", "block", *REAL_FEATURES)
+    out = validation.standardize(blocked, REAL_FEATURES)
     return out.select(F.col("fold").cast("int"), "reading_id", "role", *REAL_FEATURES)
 
 

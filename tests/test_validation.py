@@ -1,12 +1,15 @@
 """Time-ordered splits, expanding folds and fold-wise scaling."""
 
 import datetime as dt
+import tempfile
 
 import pytest
 from pyspark.sql import functions as F
 
+from helpers import readings, shuffled_columns
 from signalwatch.operators import validation
 from signalwatch.operators.positions import global_positions, series_positions, with_series_bucket
+from signalwatch.plans import batch
 from signalwatch.sources.tables import read_table
 from signalwatch.spec import SeriesSpec
 
@@ -36,6 +39,19 @@ def test_fold_bounds_for_20000(spark, bucket_rows):
     assert split == 16000
 
 
+def test_blocks_of_features_without_shuffling_them(spark):
+    rows = [(i, i % 3, i // 3, i // 4, float(i % 7), 1.0, 0) for i in range(50)]
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    made = readings(spark, rows + rows[:9])
+    made.write.parquet(f"{folder}/readings.parquet")
+    blocked = batch.blocked_features(spark, folder)
+    assert "vib_rate" in blocked.columns and "sensor_vibration" in shuffled_columns(blocked)
+    assert "vib_rate" not in shuffled_columns(blocked)
+    expected = {r["reading_id"]: r["block"] for r in validation.time_series_folds(made).collect()}
+    assert {r["reading_id"]: r["block"] for r in blocked.collect()} == expected
+    assert set(expected.values()) == set(range(6))
+
+
 def test_too_few_rows_is_an_error(spark):
     with pytest.raises(Exception, match="at least 6"):
         validation.time_series_folds(table(spark, 5)).collect()
