@@ -5,6 +5,11 @@ import tempfile
 
 import numpy as np
 import pytest
+from pyspark.ml import Pipeline
+from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from signalwatch.functions.columns import hashed_normal, hashed_uniform
@@ -97,6 +102,28 @@ def test_all_validation_rows_count_in_large_folds(coarse):
         assert got["f1"] == pytest.approx(expected["f1"], abs=1e-9)
 
 
+def test_large_folds_learn_from_all_training_rows(data):
+    # Few distinct values, so that thresholds are the same whichever rows they are taken from.
+    few = data.withColumns({c: F.greatest(F.lit(-2), F.least(F.lit(4), F.round(c))) for c in FEATS}).withColumn("fold", F.lit(1))
+    few = few.withColumn("is_anomaly", (F.col("is_anomaly") == 1) | (F.col("reading_id") % 17 == 0)).withColumn("is_anomaly", F.col("is_anomaly").cast("int"))
+    params = model.TreeParams(depth=2)
+    whole, large = (model.stopped_fits(few, FEATS, [params], 8, None, max_rows).first() for max_rows in (10_000, 900))
+    assert large["average_precision"] == pytest.approx(whole["average_precision"], abs=1e-9)
+    assert (large["n_train"], large["f1"]) == (2400, pytest.approx(whole["f1"], abs=1e-9))
+
+
+def test_trees_equal_those_of_the_plain_learner_however_rows_are_spread(data):
+    rows = data.withColumns({"_label": F.col("is_anomaly").cast("double"), "_n": F.count("*").over(Window.partitionBy()), "_p": F.sum("is_anomaly").over(Window.partitionBy())})
+    rows = rows.withColumn("_weight", F.when(F.col("is_anomaly") == 1, (F.col("_n") - F.col("_p")) / F.col("_p")).otherwise(1.0))
+    plain = GBTClassifier(featuresCol="_features", labelCol="_label", weightCol="_weight", maxIter=10, stepSize=0.05, maxDepth=3, maxBins=254)
+    expected = Pipeline(stages=[VectorAssembler(inputCols=FEATS, outputCol="_features"), plain]).fit(rows)
+    one, many = (model.fit_trees(model.training_rows(data, FEATS).repartition(parts), FEATS, model.TreeParams(depth=3), 10) for parts in (1, 7))
+    assert one.stages[-1].getOrDefault("trees") == many.stages[-1].getOrDefault("trees")
+    assert one.stages[-1].featureImportances.toArray() == pytest.approx(expected.stages[-1].featureImportances.toArray(), abs=1e-6)
+    wanted = {r["reading_id"]: r["p"] for r in expected.transform(rows).select("reading_id", vector_to_array("probability")[1].alias("p")).collect()}
+    assert {r["reading_id"]: r["probability"] for r in model.score(one, data).collect()} == pytest.approx(wanted, abs=1e-9)
+
+
 def test_fixed_tree_folds_use_the_distributed_learner_on_all_rows(data):
     blocked = data.withColumn("block", (F.col("reading_id") / 1000).cast("int"))
     params = model.TreeParams(depth=2, l2_leaf_reg=50.0)
