@@ -134,6 +134,16 @@ def test_alignment_and_link_counts_equal_brute_force(spark, documents, tokenizer
         assert r["n_links"] == r["n_a"] + r["n_b"] - r["n_groups"]
 
 
+def test_aligned_texts_come_in_chunks_of_bounded_size(spark, documents, tokenizers, monkeypatch):
+    monkeypatch.setattr(alignment, "CHUNK", 64)
+    aligned = documents.coalesce(1).select(alignment.align_tokens("text", *tokenizers).alias("t")).select("t.*")
+    sizes = {}
+    for chunk, links in aligned.select("chunk", "links").collect():
+        sizes.setdefault(chunk, []).append(len(links))
+    assert len(sizes) > 1
+    assert all(sum(links[:-1]) <= 64 for links in sizes.values())
+
+
 def negatives_by_brute_force(rows):
     best = {}
     for i, label, v in rows:
