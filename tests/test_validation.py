@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from helpers import readings, shuffled_columns
 from signalwatch.operators import validation
 from signalwatch.operators.positions import global_positions, series_positions, with_series_bucket
-from signalwatch.plans import batch
+from signalwatch.plans import batch, training
 from signalwatch.sources.tables import read_table
 from signalwatch.spec import SeriesSpec
 
@@ -52,6 +52,20 @@ def test_blocks_of_features_without_shuffling_them(spark):
     assert set(expected.values()) == set(range(6))
 
 
+def test_training_data_is_split_without_shuffling_features(spark):
+    rows = [(i, i % 3, i // 3, i // 4, float(i % 7), 1.0, 0) for i in range(50)]
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    made = readings(spark, rows + rows[:9])
+    made.write.parquet(f"{folder}/readings.parquet")
+    blocked = training.blocked_training(spark, folder)
+    split = validation.with_holdout(training.training_features(spark, folder), made)
+    assert "vib_rate" not in shuffled_columns(blocked) | shuffled_columns(split)
+    assert {r["reading_id"]: r["block"] for r in blocked.collect()} == {r["reading_id"]: r["block"] for r in validation.time_series_folds(made).collect()}
+    expected = {r["reading_id"]: r["is_validation"] for r in validation.holdout_split(made).collect()}
+    assert {r["reading_id"]: r["is_validation"] for r in split.collect()} == expected
+    assert sum(expected.values()) == 10
+
+
 def test_too_few_rows_is_an_error(spark):
     with pytest.raises(Exception, match="at least 6"):
         validation.time_series_folds(table(spark, 5)).collect()
